@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from curdflow.functions.dates import as_date
 from curdflow.operators import merge as M
 from curdflow.schemas import PARTITION_COLUMN, STORED_COLUMNS, STORED_TARGET, TARGET, TARGET_COLUMNS
-from curdflow.session import BROADCAST_MAX_ROWS, stable
+from curdflow.session import stable
 
 DAY = PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -136,15 +136,26 @@ class RevenueTable:
     def prepare_merge(self, source: DataFrame, scratch: str) -> PreparedMerge:
         """Phase 1: check, plan and compute a merge of ``source`` into scratch.
 
-        Raises ``MergeCardinalityError`` before writing anything to the table.
+        The target's key and day columns are read once: joined with the
+        source's key counts they give both the cardinality check and the
+        current days of matched rows.  Raises ``MergeCardinalityError``
+        before anything is written to the table.  Joins against the staged
+        source are planned from its written size, so a small day's source is
+        broadcast and a large one is shuffled.
         """
         src = stable(M.with_sale_day(source.select(*TARGET_COLUMNS)), f"{scratch}/source")
-        small = src.count() <= BROADCAST_MAX_ROWS
+        key_counts = src.groupBy(M.K).agg(F.count(F.lit(1)).alias("_src_n"))
         stored = self.read()
-        M.check_cardinality(stored, src)
-        affected = [r[DAY] for r in M.affected_days(stored, src).collect()]
+        matched = stored.select(M.K, DAY).join(key_counts, M.K, "inner")
+        matched = stable(matched, f"{scratch}/matched")
+        per_day = matched.groupBy(DAY).agg(F.max("_src_n").alias("_max_src_n"))
+        src_days = src.select(DAY).distinct().withColumn("_max_src_n", F.lit(0).cast("long"))
+        days = per_day.unionByName(src_days).groupBy(DAY).agg(F.max("_max_src_n").alias("_m")).collect()
+        if any(r["_m"] >= 2 for r in days):
+            M.check_cardinality(matched.select(M.K), src)
+        affected = [r[DAY] for r in days]
         current = self.read_days(affected) if affected else stored.limit(0)
-        new_rows = M.upsert(current, src, broadcast_source=small)
+        new_rows = M.upsert(current, src)
         return self._stage_result(new_rows, affected, scratch)
 
     def _stage_result(self, new_rows: DataFrame, affected: list, scratch: str) -> PreparedMerge:

@@ -36,6 +36,8 @@ from curdflow.schemas import LANDED, REQUIRED
 _FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
 _LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 _FIELD_TOKEN = rf"(?:^|,)({_FIELD})"
+# The text of non-empty fields; removing it leaves the separating commas.
+_FIELD_CONTENT = r'"[^"]*(?:""[^"]*)*"|[^,"]+'
 
 _PATH_DAY = r"(?:^|/)data-(\d{4}-\d{2}-\d{2})/"
 _PATH_TABLE = r"([^/]+)\.csv/"
@@ -80,10 +82,29 @@ def _unquote(field: Column) -> Column:
     )
 
 
+def shape_ok(line: Column) -> Column:
+    """True when every double quote of the line belongs to a well-formed quoted field."""
+    return line.rlike(_LINE_SHAPE)
+
+
+def field_count(line: Column) -> Column:
+    """Number of fields of a well-formed line: commas outside quotes, plus one."""
+    return F.length(F.regexp_replace(line, _FIELD_CONTENT, "")) + 1
+
+
+def field_at(line: Column, i: int) -> Column:
+    """The i-th field (from 0) of a well-formed line, unquoted; null when empty.
+
+    An anchored pattern skips ``i`` fields, so each field is one native
+    regex evaluation inside generated code, with no array or lambda.
+    """
+    return _unquote(F.regexp_extract(line, rf"^(?:(?:{_FIELD}),){{{i}}}({_FIELD})", 1))
+
+
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a CSV line, or null when its quoting is broken."""
+    """All unquoted fields of a CSV line as an array, or null when its quoting is broken."""
     tokens = F.regexp_extract_all(line, F.lit(_FIELD_TOKEN), F.lit(1))
-    return F.when(line.rlike(_LINE_SHAPE), F.transform(tokens, _unquote))
+    return F.when(shape_ok(line), F.transform(tokens, _unquote))
 
 
 def _typed(raw: Column, data_type: T.DataType) -> Column:
@@ -112,18 +133,21 @@ def parse_records(lines: DataFrame, name: str) -> DataFrame:
     schema = LANDED[name]
     n = len(schema.fields)
     data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
-    data = data.withColumn("_fields", split_fields(F.col("line")))
-    raws = [F.col("_fields")[i] for i in range(n)]
-    typed = [_typed(raws[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    line = F.col("line")
+    data = data.withColumn("_ok", shape_ok(line)).withColumn("_n", F.when(F.col("_ok"), field_count(line)))
+    raws = [F.when(F.col("_n") == n, field_at(line, i)) for i in range(n)]
+    data = data.select("file_path", "line_no", "line", "_ok", "_n", *[r.alias(f"_raw{i}") for i, r in enumerate(raws)])
+    raw = [F.col(f"_raw{i}") for i in range(n)]
+    typed = [_typed(raw[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     unparsable = [
-        F.when(raws[i].isNotNull() & _typed(raws[i], f.dataType).isNull(), F.lit(f.name))
+        F.when(raw[i].isNotNull() & _typed(raw[i], f.dataType).isNull(), F.lit(f.name))
         for i, f in enumerate(schema.fields)
         if not isinstance(f.dataType, T.StringType)
     ]
     bad_values = F.concat_ws(", ", *unparsable) if unparsable else F.lit("")
     reason = (
-        F.when(F.col("_fields").isNull(), F.lit("broken quoting"))
-        .when(F.size("_fields") != n, F.concat(F.lit(f"expected {n} fields, found "), F.size("_fields").cast("string")))
+        F.when(~F.col("_ok"), F.lit("broken quoting"))
+        .when(F.col("_n") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("_n").cast("string")))
         .when(bad_values != "", F.concat(F.lit("unparsable: "), bad_values))
     )
     parsed = data.select("file_path", "line_no", "line", *typed, reason.alias("bad_reason"))
@@ -131,6 +155,36 @@ def parse_records(lines: DataFrame, name: str) -> DataFrame:
     return parsed.withColumn("required_nulls", sum(required[1:], required[0]))
 
 
+def parse_day_files(lines: DataFrame, name: str) -> DataFrame:
+    """Every line of table ``name``'s files, parsed and judged in one pass.
+
+    Adds ``is_header`` and ``header_ok`` for line 1 and ``is_record`` for
+    non-blank data lines; records carry the typed columns, ``bad_reason`` and
+    ``required_nulls`` as in ``parse_records``.
+    """
+    base = lines.select("file_path", "line_no", "line")
+    header = F.regexp_replace(F.col("line"), f"^{BOM}", "")
+    is_header = F.col("line_no") == 1
+    is_record = (F.col("line_no") > 1) & (F.trim(F.col("line")) != "")
+    flagged = base.select(
+        "file_path",
+        "line_no",
+        "line",
+        is_header.alias("is_header"),
+        (is_header & (header == F.lit(header_line(name)))).alias("header_ok"),
+        is_record.alias("is_record"),
+    )
+    records = parse_records(flagged.where("is_record"), name)
+    others = flagged.where(~F.col("is_record"))
+    for f in LANDED[name].fields:
+        others = others.withColumn(f.name, F.lit(None).cast(f.dataType))
+    others = others.withColumn("bad_reason", F.lit(None).cast("string")).withColumn("required_nulls", F.lit(0))
+    marks = records.select(
+        "*", F.lit(False).alias("is_header"), F.lit(False).alias("header_ok"), F.lit(True).alias("is_record")
+    )
+    return others.unionByName(marks)
+
+
 def header_check(lines: DataFrame) -> DataFrame:
     """One row per landed file: ``file_path``, ``table_name``, ``header_ok``.
 

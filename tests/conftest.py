@@ -26,6 +26,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
