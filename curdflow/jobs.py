@@ -531,6 +531,39 @@ def daily_run(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
         return table.read()
 
 
+def stage_landed_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
+    """Land a day's four landed tables as CSV files, then stage each from its files.
+
+    Exercises the file path of staging: Spark's CSV reader with the header
+    checked and malformed values failing the load.  One row per table:
+    ``table_name``, ``status`` and staged ``rows`` (null when rejected).
+    """
+    work = new_work_dir(spark, "stage-files")
+    land_daily_batch(spark, tables_dir, ds, root=f"{work}/landing").collect()
+    staging = StagingArea(spark, f"{work}/staging", f"{work}/scratch")
+    report = staging.stage_day(None, ds, f"{work}/landing")
+    rows = [(name, status, n) for name, status, n, _ in report]
+    return spark.createDataFrame(rows, "table_name string, status string, rows bigint")
+
+
+def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
+    """Land a day's tables as CSV files, stage them from the files, merge the day.
+
+    The whole daily chain on real files: land, stage with validation,
+    enrich and upsert into the stored target.  Returns the stored table;
+    a day with a missing or rejected table leaves it unchanged.
+    """
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "daily-files")
+    land_daily_batch(spark, tables_dir, ds, root=f"{work}/landing").collect()
+    table = _stored_copy(spark, t, work)
+    staging = StagingArea(spark, f"{work}/staging", f"{work}/staging-scratch")
+    try:
+        return daily.daily_run(table, staging, None, ds, f"{work}/scratch", landing_root=f"{work}/landing")
+    except (daily.DailyRunFailed, M.MergeCardinalityError):
+        return table.read()
+
+
 def backfill_days(spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 1), to_day=dt.date(2024, 2, 29)) -> DataFrame:
     """Merge every landed day in the range, ascending, skipping days that cannot merge."""
     t = _tables(spark, tables_dir)
@@ -541,6 +574,24 @@ def backfill_days(spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1
     return table.read()
 
 
+def backfill_skipped_days(
+    spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 1), to_day=dt.date(2024, 2, 29)
+) -> DataFrame:
+    """The days a backfill of the range skips, with the reason for each.
+
+    A day is skipped when a dimension has no rows that day, a REQUIRED
+    column is null in the day's rows, or its merge would put several source
+    rows on a sale_id already in the target as it stands by then.
+    """
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "backfill-plan")
+    sales = t.landed("sales").where(F.col("ds").between(D.as_date(from_day), D.as_date(to_day)))
+    plan = daily.plan_catch_up(
+        t.target(), sales, t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/scratch"
+    )
+    return spark.createDataFrame(plan.skipped, daily.SKIP_SCHEMA)
+
+
 def _ingest(spark: SparkSession, t: LandedTables, work: str) -> IncrementalIngest:
     table = _stored_copy(spark, t, work)
     return IncrementalIngest(

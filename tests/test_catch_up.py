@@ -78,3 +78,11 @@ def test_catch_up_on_odd_rows(spark):
     )
     got = jobs.backfill_days(spark, folder, to_day=dt.date(2024, 1, 20))
     assert multiset(as_dicts(got)) == multiset(rows)
+
+
+def test_skipped_days_job_matches_day_by_day(spark, expected_small):
+    _, skipped = expected_small
+    got = jobs.backfill_skipped_days(spark, data_dir("sf0.001"))
+    rows = got.collect()
+    assert [r["ds"] for r in sorted(rows, key=lambda r: r["ds"])] == skipped
+    assert all(r["reason"] for r in rows)
