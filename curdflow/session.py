@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder, adaptive execution, stable copies.
 
 Jobs that must cut lineage or stage a result before publishing it write to the
 shared folder the cluster names in ``spark.checkpoint.dir``.  The setting is
@@ -10,12 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side is broadcast only after counting it; above this many rows the
-# planner's own shuffle join (with AQE skew splitting) is used instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, as configured."""
@@ -62,14 +56,3 @@ def stable(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count shows it holds at most ``max_rows``.
-
-    The count is an action; call this on inputs that are already stable
-    (written or cached) so it does not recompute a long lineage.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
