@@ -269,15 +269,7 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: every landed data line that does not parse against its table."""
-    lines = L.with_file_info(_tables(spark, tables_dir).landing_lines())
-    parts = []
-    for name in TABLE_ORDER:
-        recs = L.parse_records(lines.where(F.col("table_name") == name).select("file_path", "line_no", "line"), name)
-        parts.append(recs.where(F.col("bad_reason").isNotNull()).select("file_path", "line_no", "line", F.col("bad_reason").alias("reason")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return L.bad_lines(_tables(spark, tables_dir).landing_lines())
 
 
 def complete_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,44 @@ def _typed(raw: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no landed parser for {data_type}")
 
 
+def _reason_for(line: Column, name: str) -> Column:
+    """Why a data line of table ``name`` does not parse; null when it does."""
+    schema = LANDED[name]
+    n = len(schema.fields)
+    ok = shape_ok(line)
+    count = F.when(ok, field_count(line))
+    unparsable = []
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, T.StringType):
+            continue
+        raw = F.when(count == n, field_at(line, i))
+        unparsable.append(F.when(raw.isNotNull() & _typed(raw, f.dataType).isNull(), F.lit(f.name)))
+    bad_values = F.concat_ws(", ", *unparsable) if unparsable else F.lit("")
+    return (
+        F.when(~ok, F.lit("broken quoting"))
+        .when(count != n, F.concat(F.lit(f"expected {n} fields, found "), count.cast("string")))
+        .when(bad_values != "", F.concat(F.lit("unparsable: "), bad_values))
+    )
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of any landed table that does not parse, in one scan.
+
+    Each line is judged against the schema of the table its path names;
+    lines of unknown tables are ignored.  Returns ``file_path``, ``line_no``,
+    ``line`` and ``reason``.
+    """
+    info = with_file_info(lines.select("file_path", "line_no", "line"))
+    data = info.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "") & F.col("table_name").isin(list(LANDED)))
+    reason = None
+    for name in LANDED:
+        branch = _reason_for(F.col("line"), name)
+        reason = (F.when(F.col("table_name") == name, branch) if reason is None
+                  else reason.when(F.col("table_name") == name, branch))
+    out = data.select("file_path", "line_no", "line", reason.alias("reason"))
+    return out.where(F.col("reason").isNotNull())
+
+
 def parse_records(lines: DataFrame, name: str) -> DataFrame:
     """Parse the data lines of table ``name`` and flag the bad ones.
 
