@@ -11,6 +11,7 @@ merges, staging) work in a fresh folder under the session's
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from curdflow.sources import landing as L
 from curdflow.sources.tables import LandedTables
 from curdflow.streaming.ingest import IncrementalIngest, land_sales
 
+LOG = logging.getLogger("curdflow")
 RUN_DATE = dt.date(2024, 1, 15)
 SEED = generate.DEFAULT_SEED
 SALES_COLUMNS = columns(SALES)
@@ -502,7 +504,8 @@ def transform_day(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFram
     table = _stored_copy(spark, t, work)
     try:
         return daily.transform_day(table, *_day_inputs(t, ds), ds, f"{work}/scratch")
-    except M.MergeCardinalityError:
+    except M.MergeCardinalityError as exc:
+        LOG.warning("transform of %s refused, target unchanged: %s", ds, exc)
         return table.read()
 
 
@@ -519,7 +522,8 @@ def daily_run(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     staging = StagingArea(spark, f"{work}/staging", f"{work}/staging-scratch")
     try:
         return daily.daily_run(table, staging, t.landing_lines(), ds, f"{work}/scratch")
-    except (daily.DailyRunFailed, M.MergeCardinalityError):
+    except (daily.DailyRunFailed, M.MergeCardinalityError) as exc:
+        LOG.warning("daily run of %s refused, target unchanged: %s", ds, exc)
         return table.read()
 
 
@@ -552,7 +556,8 @@ def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> D
     staging = StagingArea(spark, f"{work}/staging", f"{work}/staging-scratch")
     try:
         return daily.daily_run(table, staging, None, ds, f"{work}/scratch", landing_root=f"{work}/landing")
-    except (daily.DailyRunFailed, M.MergeCardinalityError):
+    except (daily.DailyRunFailed, M.MergeCardinalityError) as exc:
+        LOG.warning("daily run of %s from files refused, target unchanged: %s", ds, exc)
         return table.read()
 
 

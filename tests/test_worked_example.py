@@ -200,3 +200,14 @@ def test_load_day_two_replaces_day_one(spark):
     staging.load_lines(day1, "users", "2024-01-14")
     staging.load_lines(day2, "users", "2024-01-15")
     assert [r["user_id"] for r in staging.read("users").collect()] == ["u2"]
+
+
+def test_ensure_creates_an_empty_table_once(spark):
+    work = new_work_dir(spark, "test-ensure")
+    table = RevenueTable(spark, f"{work}/target", database="retail_test")
+    first = table.ensure()
+    assert first.count() == 0 and first.columns == STORED_COLUMNS
+    assert spark.catalog.tableExists("sales_transformed", "retail_test")
+    table.overwrite_all(table.read().limit(0).unionByName(target_with(spark, BEFORE)[0].read()))
+    again = table.ensure()
+    assert again.count() == len(BEFORE)
