@@ -107,7 +107,7 @@ class RevenueTable:
 
     def refresh_catalog(self) -> None:
         """Bring the catalog's partition list in line with the folder."""
-        if self.database and self.spark.catalog.tableExists(self.name, self.database):
+        if self.database and self.spark.catalog.tableExists(f"{self.database}.{self.name}"):
             self.spark.sql(f"MSCK REPAIR TABLE `{self.database}`.`{self.name}` SYNC PARTITIONS")
 
     def read(self, from_day: dt.date | str | None = None, to_day: dt.date | str | None = None) -> DataFrame:
