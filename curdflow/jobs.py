@@ -15,7 +15,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curdflow.functions import dates as D
 from curdflow.functions.columns import category_label as label_expr
@@ -29,7 +28,7 @@ from curdflow.operators import quality as Q
 from curdflow.plans import daily, generate
 from curdflow.plans.staging import TABLE_ORDER, StagingArea
 from curdflow.plans.target import RevenueTable, write_partitioned
-from curdflow.schemas import CHEESES, KEY_COLUMN, LANDED, SALES, TARGET_COLUMNS, TYPED_TABLE, USERS, UTMS, columns
+from curdflow.schemas import KEY_COLUMN, LANDED, SALES, TARGET_COLUMNS, TYPED_TABLE, UTMS, columns
 from curdflow.session import enable_adaptive, new_work_dir
 from curdflow.sources import csv_files
 from curdflow.sources import landing as L

@@ -35,7 +35,6 @@ from curdflow.schemas import LANDED, REQUIRED
 # regex engine never recurses per character on long fields.
 _FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
 _LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-_FIELD_TOKEN = rf"(?:^|,)({_FIELD})"
 # The text of non-empty fields; removing it leaves the separating commas.
 _FIELD_CONTENT = r'"[^"]*(?:""[^"]*)*"|[^,"]+'
 
@@ -101,12 +100,6 @@ def field_at(line: Column, i: int) -> Column:
     return _unquote(F.regexp_extract(line, rf"^(?:(?:{_FIELD}),){{{i}}}({_FIELD})", 1))
 
 
-def split_fields(line: Column) -> Column:
-    """All unquoted fields of a CSV line as an array, or null when its quoting is broken."""
-    tokens = F.regexp_extract_all(line, F.lit(_FIELD_TOKEN), F.lit(1))
-    return F.when(shape_ok(line), F.transform(tokens, _unquote))
-
-
 def _typed(raw: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return raw
@@ -121,18 +114,15 @@ def _typed(raw: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no landed parser for {data_type}")
 
 
-def _reason_for(line: Column, name: str) -> Column:
-    """Why a data line of table ``name`` does not parse; null when it does."""
+def _reason(ok: Column, count: Column, raws: list[Column], name: str) -> Column:
+    """Why a data line does not parse, from its shape, field count and raw fields."""
     schema = LANDED[name]
     n = len(schema.fields)
-    ok = shape_ok(line)
-    count = F.when(ok, field_count(line))
-    unparsable = []
-    for i, f in enumerate(schema.fields):
-        if isinstance(f.dataType, T.StringType):
-            continue
-        raw = F.when(count == n, field_at(line, i))
-        unparsable.append(F.when(raw.isNotNull() & _typed(raw, f.dataType).isNull(), F.lit(f.name)))
+    unparsable = [
+        F.when(raws[i].isNotNull() & _typed(raws[i], f.dataType).isNull(), F.lit(f.name))
+        for i, f in enumerate(schema.fields)
+        if not isinstance(f.dataType, T.StringType)
+    ]
     bad_values = F.concat_ws(", ", *unparsable) if unparsable else F.lit("")
     return (
         F.when(~ok, F.lit("broken quoting"))
@@ -141,6 +131,15 @@ def _reason_for(line: Column, name: str) -> Column:
     )
 
 
+def _reason_for(line: Column, name: str) -> Column:
+    """Why a data line of table ``name`` does not parse; null when it does."""
+    n = len(LANDED[name].fields)
+    ok = shape_ok(line)
+    count = F.when(ok, field_count(line))
+    raws = [F.when(count == n, field_at(line, i)) for i in range(n)]
+    return _reason(ok, count, raws, name)
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every data line of any landed table that does not parse, in one scan.
 
@@ -177,17 +176,7 @@ def parse_records(lines: DataFrame, name: str) -> DataFrame:
     data = data.select("file_path", "line_no", "line", "_ok", "_n", *[r.alias(f"_raw{i}") for i, r in enumerate(raws)])
     raw = [F.col(f"_raw{i}") for i in range(n)]
     typed = [_typed(raw[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    unparsable = [
-        F.when(raw[i].isNotNull() & _typed(raw[i], f.dataType).isNull(), F.lit(f.name))
-        for i, f in enumerate(schema.fields)
-        if not isinstance(f.dataType, T.StringType)
-    ]
-    bad_values = F.concat_ws(", ", *unparsable) if unparsable else F.lit("")
-    reason = (
-        F.when(~F.col("_ok"), F.lit("broken quoting"))
-        .when(F.col("_n") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("_n").cast("string")))
-        .when(bad_values != "", F.concat(F.lit("unparsable: "), bad_values))
-    )
+    reason = _reason(F.col("_ok"), F.col("_n"), raw, name)
     parsed = data.select("file_path", "line_no", "line", *typed, reason.alias("bad_reason"))
     required = [F.col(c).isNull().cast("int") for c in REQUIRED[name]]
     return parsed.withColumn("required_nulls", sum(required[1:], required[0]))
