@@ -26,7 +26,7 @@ from curdflow.operators import enrich as E
 from curdflow.operators import merge as M
 from curdflow.operators import quality as Q
 from curdflow.plans import daily, generate
-from curdflow.plans.staging import TABLE_ORDER, StagingArea
+from curdflow.plans.staging import TABLE_ORDER, StagingArea, check_load
 from curdflow.plans.target import RevenueTable, write_partitioned
 from curdflow.schemas import KEY_COLUMN, LANDED, SALES, TARGET_COLUMNS, TYPED_TABLE, UTMS, columns
 from curdflow.session import enable_adaptive, new_work_dir
@@ -251,16 +251,13 @@ def csv_scan(spark: SparkSession, tables_dir: str, ds=None, table: str = "sales"
     """One table-day of landed CSV lines, typed; any malformed line fails the scan."""
     t = _tables(spark, tables_dir)
     ds = ds or _first_landed_day(t, table)
-    lines = L.select_files(t.landing_lines(), table, ds).select("file_path", "line_no", "line")
-    headers = L.header_check(lines)
-    bad_headers = headers.where(~F.col("header_ok")).select("file_path").limit(5).collect()
-    if bad_headers:
-        raise ValueError(f"wrong header in {', '.join(r[0] for r in bad_headers)}")
-    recs = L.parse_records(lines, table)
-    bad = recs.where(F.col("bad_reason").isNotNull()).select("file_path", "line_no", "bad_reason").limit(5).collect()
-    if bad:
-        raise ValueError("malformed records: " + "; ".join(f"{r[0]}:{r[1]} {r[2]}" for r in bad))
-    return recs.select(*columns(LANDED[table]))
+    lines = L.select_files(t.landing_lines(), table, ds)
+    parsed = L.parse_day_files(lines, table)
+    check = check_load(parsed)
+    problems = [p for p in check.reasons() if "REQUIRED" not in p]
+    if problems:
+        raise ValueError(f"scan of {table} for {D.as_date(ds)} failed: " + "; ".join(problems))
+    return parsed.where("is_record").select(*columns(LANDED[table]))
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
