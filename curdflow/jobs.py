@@ -15,6 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curdflow.functions import dates as D
 from curdflow.functions.columns import category_label as label_expr
@@ -29,7 +30,7 @@ from curdflow.plans import daily, generate
 from curdflow.plans.staging import TABLE_ORDER, StagingArea, check_load
 from curdflow.plans.target import RevenueTable, write_partitioned
 from curdflow.schemas import KEY_COLUMN, LANDED, SALES, TARGET_COLUMNS, TYPED_TABLE, UTMS, columns
-from curdflow.session import enable_adaptive, new_work_dir
+from curdflow.session import enable_adaptive, literal_rows, new_work_dir
 from curdflow.sources import csv_files
 from curdflow.sources import landing as L
 from curdflow.sources.tables import LandedTables
@@ -39,6 +40,10 @@ LOG = logging.getLogger("curdflow")
 RUN_DATE = dt.date(2024, 1, 15)
 SEED = generate.DEFAULT_SEED
 SALES_COLUMNS = columns(SALES)
+LOAD_REPORT = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("status", T.StringType()), T.StructField("rows", T.LongType())]
+)
+TABLE_COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> LandedTables:
@@ -243,7 +248,7 @@ def land_daily_batch(spark: SparkSession, tables_dir: str, ds=RUN_DATE, root: st
         if rows.limit(1).count():
             batch[name] = rows
     if not batch:
-        return spark.createDataFrame([], "table_name string, rows bigint")
+        return literal_rows(spark, [], TABLE_COUNTS)
     return generate.land_batch(batch, root or new_work_dir(spark, "landing"), ds)
 
 
@@ -320,7 +325,7 @@ def stage_day(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     ds = ds or _first_landed_day(t)
     report = _staging(spark, "stage-day").stage_day(t.landing_lines(), ds)
     rows = [(name, status, n) for name, status, n, _ in report]
-    return spark.createDataFrame(rows, "table_name string, status string, rows bigint")
+    return literal_rows(spark, rows, LOAD_REPORT)
 
 
 def required_check(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
@@ -535,7 +540,7 @@ def stage_landed_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> Dat
     staging = StagingArea(spark, f"{work}/staging", f"{work}/scratch")
     report = staging.stage_day(None, ds, f"{work}/landing")
     rows = [(name, status, n) for name, status, n, _ in report]
-    return spark.createDataFrame(rows, "table_name string, status string, rows bigint")
+    return literal_rows(spark, rows, LOAD_REPORT)
 
 
 def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
@@ -582,7 +587,7 @@ def backfill_skipped_days(
     plan = daily.plan_catch_up(
         t.target(), sales, t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/scratch"
     )
-    return spark.createDataFrame(plan.skipped, daily.SKIP_SCHEMA)
+    return literal_rows(spark, plan.skipped, daily.SKIP_SCHEMA)
 
 
 def _ingest(spark: SparkSession, t: LandedTables, work: str) -> IncrementalIngest:

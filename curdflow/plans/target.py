@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from curdflow.functions.dates import as_date
 from curdflow.operators import merge as M
 from curdflow.schemas import PARTITION_COLUMN, STORED_COLUMNS, STORED_TARGET, TARGET, TARGET_COLUMNS
-from curdflow.session import stable
+from curdflow.session import literal_rows, stable
 
 DAY = PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -94,7 +94,7 @@ class RevenueTable:
         ``ignore`` mode writes the empty table only when the folder does not
         exist yet, so an existing table is never rewritten.
         """
-        empty = self.spark.createDataFrame([], STORED_TARGET)
+        empty = literal_rows(self.spark, [], STORED_TARGET)
         empty.write.mode("ignore").partitionBy(DAY).parquet(self.path)
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
@@ -171,7 +171,7 @@ class RevenueTable:
         present = {r[DAY] for r in written.select(DAY).distinct().collect()}
         prepared.emptied = [d for d in affected if d not in present]
         manifest = [(d, d in prepared.emptied) for d in affected]
-        self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        literal_rows(self.spark, manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             prepared.manifest_path
         )
         return prepared
@@ -210,7 +210,7 @@ class RevenueTable:
     def _clear_day(self, day: dt.date | None) -> None:
         """Overwrite one day's partition with no rows."""
         value = NULL_PARTITION if day is None else str(day)
-        empty = self.spark.createDataFrame([], T.StructType(list(TARGET.fields)))
+        empty = literal_rows(self.spark, [], T.StructType(list(TARGET.fields)))
         empty.write.mode("overwrite").parquet(f"{self.path}/{DAY}={value}")
 
     def republish(self, scratch: str) -> PreparedMerge:
