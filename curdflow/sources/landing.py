@@ -35,6 +35,9 @@ from curdflow.schemas import LANDED, REQUIRED
 # regex engine never recurses per character on long fields.
 _FIELD = r'"[^"]*(?:""[^"]*)*"|[^,"]*'
 _LINE_SHAPE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# A field with the comma before it; a line read with a comma put in front
+# yields one non-empty match per field, so empty fields are never skipped.
+_COMMA_FIELD = rf",({_FIELD})"
 # The text of non-empty fields; removing it leaves the separating commas.
 _FIELD_CONTENT = r'"[^"]*(?:""[^"]*)*"|[^,"]+'
 
@@ -91,13 +94,14 @@ def field_count(line: Column) -> Column:
     return F.length(F.regexp_replace(line, _FIELD_CONTENT, "")) + 1
 
 
-def field_at(line: Column, i: int) -> Column:
-    """The i-th field (from 0) of a well-formed line, unquoted; null when empty.
+def raw_fields(line: Column) -> Column:
+    """The raw (still quoted) fields of a well-formed line, in one regex pass."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_FIELD), F.lit(1))
 
-    An anchored pattern skips ``i`` fields, so each field is one native
-    regex evaluation inside generated code, with no array or lambda.
-    """
-    return _unquote(F.regexp_extract(line, rf"^(?:(?:{_FIELD}),){{{i}}}({_FIELD})", 1))
+
+def field_at(fields: Column, i: int) -> Column:
+    """The i-th field (from 0) of ``raw_fields``, unquoted; null when empty or absent."""
+    return _unquote(F.try_element_at(fields, F.lit(i + 1)))
 
 
 def _typed(raw: Column, data_type: T.DataType) -> Column:
@@ -123,39 +127,43 @@ def _reason(ok: Column, count: Column, raws: list[Column], name: str) -> Column:
         for i, f in enumerate(schema.fields)
         if not isinstance(f.dataType, T.StringType)
     ]
-    bad_values = F.concat_ws(", ", *unparsable) if unparsable else F.lit("")
+    bad_values = F.nullif(F.concat_ws(", ", *unparsable), F.lit("")) if unparsable else F.lit(None)
     return (
         F.when(~ok, F.lit("broken quoting"))
         .when(count != n, F.concat(F.lit(f"expected {n} fields, found "), count.cast("string")))
-        .when(bad_values != "", F.concat(F.lit("unparsable: "), bad_values))
+        .otherwise(F.concat(F.lit("unparsable: "), bad_values))
     )
 
 
-def _reason_for(line: Column, name: str) -> Column:
-    """Why a data line of table ``name`` does not parse; null when it does."""
-    n = len(LANDED[name].fields)
-    ok = shape_ok(line)
-    count = F.when(ok, field_count(line))
-    raws = [F.when(count == n, field_at(line, i)) for i in range(n)]
-    return _reason(ok, count, raws, name)
+def _split_columns(data: DataFrame) -> DataFrame:
+    """Add ``_ok`` (quoting well formed), ``_f`` (raw fields) and ``_n`` (field count)."""
+    line = F.col("line")
+    data = data.withColumn("_ok", shape_ok(line)).withColumn("_f", F.when(F.col("_ok"), raw_fields(line)))
+    return data.withColumn("_n", F.when(F.col("_ok"), F.size("_f")))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of any landed table that does not parse, in one scan.
+    """Every data line of any landed table that does not parse.
 
-    Each line is judged against the schema of the table its path names;
-    lines of unknown tables are ignored.  Returns ``file_path``, ``line_no``,
-    ``line`` and ``reason``.
+    Each table's lines are selected by a path predicate (pushed to the scan)
+    and judged by that table's own parser, so every line is split once and
+    each table's checks compile to compact generated code.  Returns
+    ``file_path``, ``line_no``, ``line`` and ``reason``.
     """
-    info = with_file_info(lines.select("file_path", "line_no", "line"))
-    data = info.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "") & F.col("table_name").isin(list(LANDED)))
-    reason = None
+    parts = []
     for name in LANDED:
-        branch = _reason_for(F.col("line"), name)
-        reason = (F.when(F.col("table_name") == name, branch) if reason is None
-                  else reason.when(F.col("table_name") == name, branch))
-    out = data.select("file_path", "line_no", "line", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+        mine = with_file_info(select_files(lines, name).select("file_path", "line_no", "line"))
+        mine = mine.where(F.col("table_name") == name).select("file_path", "line_no", "line")
+        recs = parse_records(mine, name)
+        # The reason is emitted through a one-element explode: a filter on a
+        # generated column stays above the generator, so the parse is not
+        # inlined into the filter and evaluated twice.
+        judged = recs.select("file_path", "line_no", "line", F.explode(F.array("bad_reason")).alias("reason"))
+        parts.append(judged.where(F.col("reason").isNotNull()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def parse_records(lines: DataFrame, name: str) -> DataFrame:
@@ -169,10 +177,8 @@ def parse_records(lines: DataFrame, name: str) -> DataFrame:
     """
     schema = LANDED[name]
     n = len(schema.fields)
-    data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
-    line = F.col("line")
-    data = data.withColumn("_ok", shape_ok(line)).withColumn("_n", F.when(F.col("_ok"), field_count(line)))
-    raws = [F.when(F.col("_n") == n, field_at(line, i)) for i in range(n)]
+    data = _split_columns(lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")))
+    raws = [F.when(F.col("_n") == n, field_at(F.col("_f"), i)) for i in range(n)]
     data = data.select("file_path", "line_no", "line", "_ok", "_n", *[r.alias(f"_raw{i}") for i, r in enumerate(raws)])
     raw = [F.col(f"_raw{i}") for i in range(n)]
     typed = [_typed(raw[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
