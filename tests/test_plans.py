@@ -47,5 +47,11 @@ def test_no_python_or_cartesian_steps(spark, name):
 
 def test_line_parsing_stays_in_generated_code(spark):
     lines = jobs._tables(spark, data_dir("sf0.001")).landing_lines()
-    plan = plan_of(L.parse_records(L.select_files(lines, "users"), "users"))
-    assert "lambdafunction" not in plan and "regexp_extract_all" not in plan
+    df = L.parse_records(L.select_files(lines, "users"), "users")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = buf.getvalue()
+    assert "lambdafunction" not in plan
+    projects = [line for line in plan.splitlines() if "Project [" in line]
+    assert projects and all("*(" in line for line in projects)
