@@ -70,3 +70,31 @@ def landed_table_counts(spark: SparkSession, root: str, ds: dt.date | str, schem
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def complete_days(spark: SparkSession, root: str, tables: tuple[str, ...] = ("users", "cheeses", "utms", "sales")) -> DataFrame:
+    """Landing dates under ``root`` for which every table has a data line.
+
+    Reads the landed files as text with their paths from ``_metadata``; a
+    data line is any non-blank line other than its table's header (a
+    leading byte-order mark is ignored).  The date and table come from the
+    ``data-<ds>/<table>.csv`` path.  Only the (day, table) pairs are
+    shuffled, after a partial aggregation per task.
+    """
+    from curdflow.sources.landing import BOM, header_line
+
+    lines = spark.read.text(f"{root.rstrip('/')}/data-*/*.csv").select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path")
+    )
+    day = F.regexp_extract("file_path", r"data-(\d{4}-\d{2}-\d{2})/", 1)
+    table = F.regexp_extract("file_path", r"/([^/]+)\.csv/", 1)
+    headers = F.create_map(*[x for name in tables for x in (F.lit(name), F.lit(header_line(name)))])
+    text = F.regexp_replace("line", f"^{BOM}", "")
+    data = lines.select(F.try_to_date(day, "yyyy-MM-dd").alias("ds"), table.alias("table_name"), text.alias("line"))
+    data = data.where(
+        F.col("table_name").isin(list(tables))
+        & (F.trim("line") != "")
+        & (F.col("line") != F.coalesce(headers[F.col("table_name")], F.lit("")))
+    )
+    per_day = data.select("ds", "table_name").distinct().groupBy("ds").agg(F.count(F.lit(1)).alias("_tables"))
+    return per_day.where((F.col("_tables") == len(tables)) & F.col("ds").isNotNull()).select("ds")

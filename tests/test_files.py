@@ -65,3 +65,20 @@ def test_generated_day_lands_and_stages_from_files(spark):
         ("utms", "loaded", landed["utms"]),
         ("sales", "loaded", n),
     ]
+
+
+def test_complete_days_in_a_landing_folder(spark):
+    folder = data_dir("sf0.001")
+    root = f"{new_work_dir(spark, 'test-complete')}/landing"
+    jobs.land_daily_batch(spark, folder, "2024-01-14", root=root).collect()
+    jobs.land_daily_batch(spark, folder, "2024-01-15", root=root).collect()
+    # A day with only sales landed is not complete.
+    only_sales = jobs._tables(spark, folder).day("sales", "2024-01-16").select(*[f.name for f in SALES.fields])
+    csv_files.write_csv(only_sales, csv_files.table_path(root, "2024-01-16", "sales"))
+    got = sorted(r.ds for r in csv_files.complete_days(spark, root).collect())
+    typed = jobs._tables(spark, folder)
+    expected = [
+        d for d in (dt.date(2024, 1, 14), dt.date(2024, 1, 15))
+        if all(typed.day(name, d).count() > 0 for name in ("users", "cheeses", "utms", "sales"))
+    ]
+    assert got == expected
