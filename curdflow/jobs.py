@@ -200,9 +200,15 @@ def gen_users(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int = SEE
 
 
 def gen_cheeses(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int = SEED) -> DataFrame:
-    """The generated 30-product catalogue of ``ds``."""
-    _tables(spark, tables_dir)
-    return generate.gen_cheeses(spark, ds, seed)
+    """A generated 30-product catalogue standing in for the one landed on ``ds``.
+
+    The draw is seeded from the landed catalogue of that day (an
+    order-independent hash of its rows), so each landing day gets its own
+    ids and prices, and the same inputs give the same catalogue.
+    """
+    landed = _tables(spark, tables_dir).day("cheeses", ds)
+    digest = landed.agg(F.bit_xor(F.xxhash64(*landed.columns)).alias("h")).first()["h"] or 0
+    return generate.gen_cheeses(spark, ds, seed ^ int(digest))
 
 
 def gen_utms(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int = SEED) -> DataFrame:
