@@ -62,11 +62,29 @@ def test_stream_equals_batch(spark, expected_small):
 
 
 def test_stream_restart_equals_uninterrupted(spark, expected_small):
-    expected, _ = expected_small
+    expected, skipped = expected_small
     got = jobs.incremental_ingest_restart(spark, data_dir("sf0.001"), stop_day=dt.date(2024, 1, 20))
     assert multiset(as_dicts(got)) == expected
 
 
+def test_stream_logs_each_day_once(spark, expected_small):
+    _, skipped = expected_small
+    t = LandedTables(spark, data_dir("sf0.001"))
+    work = new_work_dir(spark, "test-days-log")
+    ingest = jobs._ingest(spark, t, work)
+    days = jobs._landed_days(t)
+    from curdflow.streaming.ingest import land_sales
+
+    land_sales(t.landed("sales"), ingest.landing_root, [d for d in days if d <= dt.date(2024, 1, 20)])
+    ingest.run_available()
+    land_sales(t.landed("sales"), ingest.landing_root, [d for d in days if d > dt.date(2024, 1, 20)])
+    ingest.run_available()
+    log = ingest.consumed_days().collect()
+    assert sorted(r.ds for r in log) == days
+    assert sorted(r.ds for r in log if r.status == "skipped") == skipped
+    assert len({r.batch_id for r in log}) == 2
+
+
 def test_catch_up_on_odd_rows(spark):
     folder = data_dir("odd")
     t = LandedTables(spark, folder)
