@@ -23,7 +23,9 @@ the merge does not touch keep their files.  One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,8 +169,7 @@ class RevenueTable:
         prepared = PreparedMerge(scratch, affected, [])
         out = M.with_sale_day(new_rows).select(*STORED_COLUMNS)
         out.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(prepared.result_path)
-        written = self.spark.read.schema(STORED_TARGET).parquet(prepared.result_path)
-        present = {r[DAY] for r in written.select(DAY).distinct().collect()}
+        present = self._days_in_folder(prepared.result_path)
         prepared.emptied = [d for d in affected if d not in present]
         manifest = [(d, d in prepared.emptied) for d in affected]
         literal_rows(self.spark, manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -176,6 +177,17 @@ class RevenueTable:
         )
         return prepared
 
+    def _days_in_folder(self, path: str) -> set[dt.date | None]:
+        """Day partitions holding data files, from the folder listing alone."""
+        files = self.spark.read.schema(STORED_TARGET).parquet(path).inputFiles()
+        days: set[dt.date | None] = set()
+        for f in files:
+            m = re.search(rf"/{DAY}=([^/]+)/", f)
+            if m:
+                value = unquote(m.group(1))
+                days.add(None if value == NULL_PARTITION else dt.date.fromisoformat(value))
+        return days
+
     @staticmethod
     def load_prepared(spark: SparkSession, scratch: str) -> PreparedMerge:
         """Re-open a merge prepared earlier, from its scratch folder."""
