@@ -1,7 +1,7 @@
 """The star join that turns a day's sales into the merge source.
 
 A sale is joined to the same day's shoppers, products and campaign tags on
-exact key text.  Inner joins are the contract: a sale that misses any
+exact key text.  The joins are inner by design: a sale that misses any
 dimension is dropped, a dimension key landed k times yields k rows, and null
 keys never match.  The joins are plain equi-joins: the planner (with AQE)
 picks broadcast joins for small dimensions from runtime sizes and splits hot

@@ -1,4 +1,4 @@
-"""A plain-Python, day-by-day merge used as the reference for set-based jobs."""
+"""A plain-Python, day-by-day merge that the set-based jobs are checked against."""
 
 from __future__ import annotations
 
