@@ -617,6 +617,21 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.table.read()
 
 
+def incremental_ingest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day the incremental ingest consumed: merged, or skipped with the reason.
+
+    Lands every day's sales, streams them into a copy of the stored target
+    and returns the stream's day log (``ds``, ``status``, ``reason``,
+    ``batch_id``).
+    """
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "ingest-days")
+    ingest = _ingest(spark, t, work)
+    land_sales(t.landed("sales"), ingest.landing_root, _landed_days(t))
+    ingest.run_available()
+    return ingest.consumed_days()
+
+
 def incremental_ingest_restart(spark: SparkSession, tables_dir: str, stop_day=dt.date(2024, 1, 31)) -> DataFrame:
     """Stream the days up to ``stop_day``, stop, land the rest and resume from the checkpoint."""
     t = _tables(spark, tables_dir)
