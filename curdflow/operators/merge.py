@@ -14,8 +14,8 @@ A key with two or more source rows and at least one target row makes the
 merge ambiguous; the merge must fail before writing.
 
 The source of one day is small next to a history of days, so callers that
-have counted it pass ``broadcast_source=True``: the anti-join then streams the
-target through a broadcast hash join without shuffling it.
+have bounded its size pass ``broadcast_source=True``: the anti-join then
+streams the target past the broadcast source keys without shuffling it.
 """
 
 from __future__ import annotations
@@ -48,10 +48,9 @@ def source_keys(source: DataFrame) -> DataFrame:
     return source.select(K).distinct()
 
 
-def updated_rows(target: DataFrame, source: DataFrame, broadcast_source: bool = False) -> DataFrame:
+def updated_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     """Every (target row, source row) pair with equal key, as the source values."""
-    src = _maybe_broadcast(source.select(*TARGET_COLUMNS), broadcast_source)
-    return target.select(K).join(src, K, "inner").select(*TARGET_COLUMNS)
+    return target.select(K).join(source.select(*TARGET_COLUMNS), K, "inner").select(*TARGET_COLUMNS)
 
 
 def inserted_rows(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -69,14 +68,14 @@ def upsert(target: DataFrame, source: DataFrame, broadcast_source: bool = False)
 
     When both sides carry ``sale_day``, it is kept too: untouched rows keep
     the day they are stored under, updated and inserted rows take the
-    source's day.
+    source's day.  ``broadcast_source`` broadcasts the source's distinct
+    keys (never its rows) for the anti-join that keeps untouched rows.
     """
     cols = list(TARGET_COLUMNS)
     if PARTITION_COLUMN in target.columns and PARTITION_COLUMN in source.columns:
         cols.append(PARTITION_COLUMN)
     keep = untouched_rows(target.select(*cols), source, broadcast_source).select(*cols)
-    src = _maybe_broadcast(source.select(*cols), broadcast_source)
-    updated = target.select(K).join(src, K, "inner").select(*cols)
+    updated = target.select(K).join(source.select(*cols), K, "inner").select(*cols)
     inserted = source.select(*cols).join(target.select(K).distinct(), K, "left_anti").select(*cols)
     return keep.unionByName(updated).unionByName(inserted)
 

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from curdflow.functions.dates import as_date
 from curdflow.operators import merge as M
 from curdflow.schemas import PARTITION_COLUMN, STORED_COLUMNS, STORED_TARGET, TARGET, TARGET_COLUMNS
-from curdflow.session import literal_rows, stable
+from curdflow.session import MAX_BROADCAST_KEYS, literal_rows, stable
 
 DAY = PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -141,14 +141,18 @@ class RevenueTable:
         The target's key and day columns are read once: joined with the
         source's key counts they give both the cardinality check and the
         current days of matched rows.  Raises ``MergeCardinalityError``
-        before anything is written to the table.  Joins against the staged
-        source are planned from its written size, so a small day's source is
-        broadcast and a large one is shuffled.
+        before anything is written to the table.  The staged source's row
+        count (from Parquet metadata) bounds its distinct keys: up to
+        ``MAX_BROADCAST_KEYS`` the keys are broadcast, so the target's key
+        column and the affected days stream past them without a shuffle;
+        above it the lookups are shuffle joins.
         """
         src = stable(M.with_sale_day(source.select(*TARGET_COLUMNS)), f"{scratch}/source")
         key_counts = src.groupBy(M.K).agg(F.count(F.lit(1)).alias("_src_n"))
+        small = src.count() <= MAX_BROADCAST_KEYS
+        lookup = F.broadcast(key_counts) if small else key_counts
         stored = self.read()
-        matched = stored.select(M.K, DAY).join(key_counts, M.K, "inner")
+        matched = stored.select(M.K, DAY).join(lookup, M.K, "inner")
         matched = stable(matched, f"{scratch}/matched")
         per_day = matched.groupBy(DAY).agg(F.max("_src_n").alias("_max_src_n"))
         src_days = src.select(DAY).distinct().withColumn("_max_src_n", F.lit(0).cast("long"))
@@ -157,7 +161,7 @@ class RevenueTable:
             M.check_cardinality(matched.select(M.K), src)
         affected = [r[DAY] for r in days]
         current = self.read_days(affected) if affected else stored.limit(0)
-        new_rows = M.upsert(current, src)
+        new_rows = M.upsert(current, src, broadcast_source=small)
         return self._stage_result(new_rows, affected, scratch)
 
     def _stage_result(self, new_rows: DataFrame, affected: list, scratch: str) -> PreparedMerge:
