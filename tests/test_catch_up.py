@@ -104,3 +104,16 @@ def test_skipped_days_job_matches_day_by_day(spark, expected_small):
     rows = got.collect()
     assert [r["ds"] for r in sorted(rows, key=lambda r: r["ds"])] == skipped
     assert all(r["reason"] for r in rows)
+
+
+def test_stream_on_odd_rows_equals_day_by_day(spark):
+    folder = data_dir("odd")
+    t = LandedTables(spark, folder)
+    target = as_dicts(t.target())
+    purchases = as_dicts(t.landed("sales"))
+    days = sorted({r["ds"] for r in purchases if r["ds"] is not None})
+    rows, _ = merge_days(
+        target, days, purchases, as_dicts(t.landed("users")), as_dicts(t.landed("cheeses")), as_dicts(t.landed("utms"))
+    )
+    got = jobs.incremental_ingest(spark, folder)
+    assert multiset(as_dicts(got)) == multiset(rows)
