@@ -94,12 +94,15 @@ class RevenueTable:
         """Create the namespace and the empty table if absent; keep existing rows.
 
         ``ignore`` mode writes the empty table only when the folder does not
-        exist yet, so an existing table is never rewritten.
+        exist yet, so an existing table is never rewritten.  A new namespace
+        is placed beside the table's folder, not in the process's working
+        directory.
         """
         empty = literal_rows(self.spark, [], STORED_TARGET)
         empty.write.mode("ignore").partitionBy(DAY).parquet(self.path)
         if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            parent = self.path.rsplit("/", 1)[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{parent}/{self.database}.db'")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{self.database}`.`{self.name}` ({_ddl_columns()}) "
                 f"USING parquet PARTITIONED BY (`{DAY}`) LOCATION '{self.path}'"
