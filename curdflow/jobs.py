@@ -57,7 +57,7 @@ def _day_inputs(t: LandedTables, ds) -> tuple[DataFrame, DataFrame, DataFrame, D
 
 def _first_landed_day(t: LandedTables, name: str | None = None) -> dt.date:
     """The earliest landing day (of table ``name``, if given): the default of line-based jobs."""
-    files = L.with_file_info(t.landing_lines().select("file_path"))
+    files = L.with_file_info(t.landing_lines().select("file_path").distinct())
     if name is not None:
         files = files.where(F.col("table_name") == name)
     row = files.agg(F.min("ds")).first()
