@@ -18,12 +18,15 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def as_date(value: dt.date | str) -> dt.date:
-    """A run date given as a date, a datetime or ISO text, cut to its day."""
+    """A run date given as a date, a datetime or ISO text, cut to its day.
+
+    Text may carry a valid time of day; anything else raises ``ValueError``.
+    """
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value)[:10])
+    return dt.datetime.fromisoformat(value).date()
 
 
 def day_start(day: dt.date | str) -> dt.datetime:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,12 @@ from curdflow.functions.vocab import UTM_CONTENTS, UTM_SOURCES
 from curdflow.operators import enrich as E
 from curdflow.operators import merge as M
 from curdflow.operators import quality as Q
+from curdflow.operators import reports as R
 from curdflow.plans import daily, generate
-from curdflow.plans.staging import TABLE_ORDER, StagingArea, check_load
+from curdflow.plans.staging import ANY_NAME, TABLE_ORDER, LoadRejected, StagingArea, check_load
 from curdflow.plans.target import RevenueTable, write_partitioned
 from curdflow.schemas import KEY_COLUMN, LANDED, SALES, TARGET_COLUMNS, TYPED_TABLE, UTMS, columns
-from curdflow.session import enable_adaptive, literal_rows, new_work_dir
+from curdflow.session import enable_adaptive, literal_rows, new_work_dir, stable
 from curdflow.sources import csv_files
 from curdflow.sources import landing as L
 from curdflow.sources.tables import LandedTables
@@ -66,11 +68,18 @@ def _first_landed_day(t: LandedTables, name: str | None = None) -> dt.date:
     return row[0]
 
 
-def _stored_copy(spark: SparkSession, t: LandedTables, work: str, database: str | None = None) -> RevenueTable:
-    """The stored revenue table, copied into a day-partitioned folder under ``work``.
+def _stored(
+    spark: SparkSession, t: LandedTables, work: str, target: str | None = None, database: str | None = None
+) -> RevenueTable:
+    """The revenue table at ``target``, used in place and lasting between runs.
 
-    Rows keep the day partition they are stored under.
+    Without a target, a copy of ``sales_transformed`` under ``work`` stands in
+    for it; its rows keep the day partition they are stored under.
     """
+    if target is not None:
+        table = RevenueTable(spark, target, database=database)
+        table.ensure()
+        return table
     table = RevenueTable(spark, f"{work}/sales_transformed", database=database)
     table.overwrite_all(t.target())
     return table
@@ -199,16 +208,15 @@ def gen_users(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int = SEE
     return generate.gen_users(spark, n, ds, seed)
 
 
-def gen_cheeses(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int = SEED) -> DataFrame:
+def gen_cheeses(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int | None = None) -> DataFrame:
     """A generated 30-product catalogue standing in for the one landed on ``ds``.
 
-    The draw is seeded from the landed catalogue of that day (an
-    order-independent hash of its rows), so each landing day gets its own
-    ids and prices, and the same inputs give the same catalogue.
+    Every call draws new ids and prices, unless a seed is given; the landed
+    catalogue's rows (an order-independent hash of them) enter the draw.
     """
     landed = _tables(spark, tables_dir).day("cheeses", ds)
     digest = landed.agg(F.bit_xor(F.xxhash64(*landed.columns)).alias("h")).first()["h"] or 0
-    return generate.gen_cheeses(spark, ds, seed ^ int(digest))
+    return generate.gen_cheeses(spark, ds, (secrets.randbits(62) if seed is None else seed) ^ int(digest))
 
 
 def gen_utms(spark: SparkSession, tables_dir: str, ds=RUN_DATE, seed: int = SEED) -> DataFrame:
@@ -315,7 +323,14 @@ def load_cheeses(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
     return _load(spark, tables_dir, "cheeses", ds)
 
 
-def load_utms(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+def load_cheeses_lenient(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+    """Validate and stage a day's landed catalogue, whatever name its prices are wrapped in, as in float(21.73)."""
+    t = _tables(spark, tables_dir)
+    ds = ds or _first_landed_day(t, "cheeses")
+    return _staging(spark, "load-cheeses-lenient").load_lines(t.landing_lines(), "cheeses", ds, ANY_NAME)
+
+
+def load_utms(spark: SparkSession, tables_dir: str, ds=dt.date(2024, 3, 3)) -> DataFrame:
     """Validate and stage a day's landed campaign tags."""
     return _load(spark, tables_dir, "utms", ds)
 
@@ -353,8 +368,8 @@ def truncate_load(spark: SparkSession, tables_dir: str, first_day=dt.date(2024,
     for d in (first_day, second_day):
         try:
             staging.load_rows(t.day("users", d), "users")
-        except ValueError:
-            pass
+        except LoadRejected as exc:
+            LOG.warning("shoppers of %s rejected, staging unchanged: %s", d, exc)
     return staging.read("users")
 
 
@@ -365,12 +380,14 @@ def preview_head(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame
 
 
 # -- the stored target -------------------------------------------------------------
-def ensure_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the namespace and table if absent; an existing table keeps its rows."""
+def ensure_target(spark: SparkSession, tables_dir: str, target: str | None = None, database: str | None = None) -> DataFrame:
+    """Create the namespace and table if absent; an existing table keeps its rows.
+
+    Without a ``database``, the namespace is a new one named after this run.
+    """
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "ensure-target")
-    table = _stored_copy(spark, t, work, database="retail")
-    return table.ensure()
+    return _stored(spark, t, work, target, database or f"retail_{work[-8:]}").ensure()
 
 
 def day_partitioned_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,8 +398,8 @@ def day_partitioned_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_target_days(spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 10), to_day=dt.date(2024, 1, 20)) -> DataFrame:
     """Stored rows of a range of days, reading only those partitions."""
-    table = _stored_copy(spark, _tables(spark, tables_dir), new_work_dir(spark, "read-days"))
-    return table.read(from_day, to_day).where(F.col("sale_date").isNotNull())
+    day = F.col("sale_day").between(D.as_date(from_day), D.as_date(to_day))
+    return _tables(spark, tables_dir).target().where(day & F.col("sale_date").isNotNull())
 
 
 # -- the star join ----------------------------------------------------------------
@@ -444,8 +461,9 @@ def duplicate_dimension_keys(spark: SparkSession, tables_dir: str, ds=RUN_DATE)
 
 # -- merge ----------------------------------------------------------------------
 def _merge_inputs(spark: SparkSession, tables_dir: str, ds) -> tuple[DataFrame, DataFrame]:
+    """The stored rows and the day's merge source, computed once for all that reads it."""
     t = _tables(spark, tables_dir)
-    return t.target(), E.merge_source(*_day_inputs(t, ds), ds)
+    return t.target(), stable(E.merge_source(*_day_inputs(t, ds), ds), new_work_dir(spark, "merge-source"))
 
 
 def merge_update_matched(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
@@ -495,43 +513,52 @@ def merge_into_partitioned(spark: SparkSession, tables_dir: str, ds=RUN_DATE) ->
     """Upsert a day into the stored day-partitioned table; rewrite only affected days."""
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "merge")
-    table = _stored_copy(spark, t, work)
+    table = _stored(spark, t, work)
     table.merge(E.merge_source(*_day_inputs(t, ds), ds), f"{work}/scratch")
     return table.read()
 
 
-def transform_day(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
+def transform_day(spark: SparkSession, tables_dir: str, ds=RUN_DATE, target: str | None = None) -> DataFrame:
     """Ensure the target, then enrich and upsert the run date's sales into it.
 
-    Returns the stored table after the run; an ambiguous merge is refused
-    before writing, and the table is returned unchanged.
+    Returns the stored table after the run.  An ambiguous merge raises
+    ``MergeCardinalityError`` and leaves the table as it was.
     """
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "transform")
-    table = _stored_copy(spark, t, work)
-    try:
-        return daily.transform_day(table, *_day_inputs(t, ds), ds, f"{work}/scratch")
-    except M.MergeCardinalityError as exc:
-        LOG.warning("transform of %s refused, target unchanged: %s", ds, exc)
-        return table.read()
+    return daily.transform_day(_stored(spark, t, work, target), *_day_inputs(t, ds), ds, f"{work}/scratch")
+
 
+def lasting_target(
+    spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 1), to_day=dt.date(2024, 1, 7), target: str | None = None
+) -> DataFrame:
+    """Run the daily transform for each day of a range on one stored table that lasts between runs.
+
+    A day whose merge is refused is logged, and the next day still runs.
+    """
+    t = _tables(spark, tables_dir)
+    table = _stored(spark, t, new_work_dir(spark, "lasting"), target)
+    day, last = D.as_date(from_day), D.as_date(to_day)
+    while day <= last:
+        try:
+            transform_day(spark, tables_dir, day, table.path)
+        except M.MergeCardinalityError as exc:
+            LOG.warning("transform of %s refused, target unchanged: %s", day, exc)
+        day += dt.timedelta(days=1)
+    return table.read()
 
-def daily_run(spark: SparkSession, tables_dir: str, ds=None) -> DataFrame:
+
+def daily_run(spark: SparkSession, tables_dir: str, ds=dt.date(2024, 3, 5), target: str | None = None) -> DataFrame:
     """Stage a landed day's files and merge that day into the stored target.
 
-    Returns the stored table after the run; a day whose files are missing or
-    rejected stops before the merge, leaving the table as it was.
+    Returns the stored table after the run.  A missing or rejected file raises
+    ``DailyRunFailed`` and leaves staging and the table as they were.
     """
     t = _tables(spark, tables_dir)
-    ds = ds or _first_landed_day(t)
     work = new_work_dir(spark, "daily-run")
-    table = _stored_copy(spark, t, work)
+    table = _stored(spark, t, work, target)
     staging = StagingArea(spark, f"{work}/staging", f"{work}/staging-scratch")
-    try:
-        return daily.daily_run(table, staging, t.landing_lines(), ds, f"{work}/scratch")
-    except (daily.DailyRunFailed, M.MergeCardinalityError) as exc:
-        LOG.warning("daily run of %s refused, target unchanged: %s", ds, exc)
-        return table.read()
+    return daily.daily_run(table, staging, t.landing_lines(), ds, f"{work}/scratch")
 
 
 def stage_landed_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
@@ -553,26 +580,22 @@ def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> D
     """Land a day's tables as CSV files, stage them from the files, merge the day.
 
     The whole daily chain on real files: land, stage with validation,
-    enrich and upsert into the stored target.  Returns the stored table;
-    a day with a missing or rejected table leaves it unchanged.
+    enrich and upsert into the stored target.  Returns the stored table; a
+    day with a missing or rejected table raises ``DailyRunFailed``.
     """
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "daily-files")
     land_daily_batch(spark, tables_dir, ds, root=f"{work}/landing").collect()
-    table = _stored_copy(spark, t, work)
+    table = _stored(spark, t, work)
     staging = StagingArea(spark, f"{work}/staging", f"{work}/staging-scratch")
-    try:
-        return daily.daily_run(table, staging, None, ds, f"{work}/scratch", landing_root=f"{work}/landing")
-    except (daily.DailyRunFailed, M.MergeCardinalityError) as exc:
-        LOG.warning("daily run of %s from files refused, target unchanged: %s", ds, exc)
-        return table.read()
+    return daily.daily_run(table, staging, None, ds, f"{work}/scratch", landing_root=f"{work}/landing")
 
 
 def backfill_days(spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 1), to_day=dt.date(2024, 2, 29)) -> DataFrame:
     """Merge every landed day in the range, ascending, skipping days that cannot merge."""
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "backfill")
-    table = _stored_copy(spark, t, work)
+    table = _stored(spark, t, work)
     sales = t.landed("sales").where(F.col("ds").between(D.as_date(from_day), D.as_date(to_day)))
     daily.catch_up(table, sales, t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/scratch")
     return table.read()
@@ -596,8 +619,31 @@ def backfill_skipped_days(
     return literal_rows(spark, plan.skipped, daily.SKIP_SCHEMA)
 
 
+def campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each campaign earned per day, and the new shoppers it brought."""
+    return R.campaign_revenue(_tables(spark, tables_dir).target())
+
+
+def reconcile_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that the stored table lacks, or holds with outdated values, by all that has landed."""
+    t = _tables(spark, tables_dir)
+    expected = E.multi_day_source(t.landed("sales"), t.landed("users"), t.landed("cheeses"), t.landed("utms"))
+    return R.reconcile(t.target(), stable(expected, new_work_dir(spark, "reconcile")))
+
+
+def recover_late_sales(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Insert the landed sales that are dated on another day than their batch and that the stored table lacks."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "recover")
+    table = _stored(spark, t, work, target)
+    sales = t.landed("sales").where(D.utc_day(F.col("sale_date")) != F.col("ds"))
+    rows = E.star_join(sales, t.landed("users"), t.landed("cheeses"), t.landed("utms"))
+    table.merge(R.newest(R.absent(rows, table.read())), f"{work}/scratch")
+    return table.read()
+
+
 def _ingest(spark: SparkSession, t: LandedTables, work: str) -> IncrementalIngest:
-    table = _stored_copy(spark, t, work)
+    table = _stored(spark, t, work)
     return IncrementalIngest(
         spark, table, f"{work}/landing", t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/stream"
     )

@@ -69,14 +69,18 @@ def merge_source(sales: DataFrame, users: DataFrame, cheeses: DataFrame, utms: D
 
 
 def multi_day_source(sales: DataFrame, users: DataFrame, cheeses: DataFrame, utms: DataFrame) -> DataFrame:
-    """Merge sources of many landing days at once, keyed by ``ds``.
+    """Merge sources of many landing days at once: the star join of sales dated on their own ``ds``."""
+    return star_join(sales.where(utc_day(F.col("sale_date")) == F.col("ds")), users, cheeses, utms)
+
+
+def star_join(sales: DataFrame, users: DataFrame, cheeses: DataFrame, utms: DataFrame) -> DataFrame:
+    """Sales of many landing days in target shape, with their ``ds``.
 
     Each input carries ``ds``; a sale joins only the dimensions landed on its
-    own ``ds`` and is kept only when dated on that day.  Joining on
-    ``(ds, key)`` keeps every day's join separate inside one plan.
+    own ``ds``.  Joining on ``(ds, key)`` keeps every day's join separate
+    inside one plan.
     """
-    s = sales.where(utc_day(F.col("sale_date")) == F.col("ds"))
-    s = s.join(users.select("ds", "user_id", "user_name"), ["ds", "user_id"], "inner")
+    s = sales.join(users.select("ds", "user_id", "user_name"), ["ds", "user_id"], "inner")
     s = s.join(cheeses.select("ds", "cheese_id", "cheese_name", "cheese_type", "price"), ["ds", "cheese_id"], "inner")
     s = s.join(utms.select("ds", "utm_id", *UTM_ATTRIBUTES), ["ds", "utm_id"], "inner")
     s = s.withColumn("total_revenue", total_revenue(F.col("price"), F.col("quantity")))

@@ -12,10 +12,6 @@ multiset union of three parts, the same as a SQL ``MERGE`` with
 Matching uses the key alone, across all days, and nothing is ever deleted.
 A key with two or more source rows and at least one target row makes the
 merge ambiguous; the merge must fail before writing.
-
-The source of one day is small next to a history of days, so callers that
-have bounded its size pass ``broadcast_source=True``: the anti-join then
-streams the target past the broadcast source keys without shuffling it.
 """
 
 from __future__ import annotations
@@ -40,10 +36,6 @@ def with_sale_day(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_day(F.col("sale_date")))
 
 
-def _maybe_broadcast(df: DataFrame, on: bool) -> DataFrame:
-    return F.broadcast(df) if on else df
-
-
 def source_keys(source: DataFrame) -> DataFrame:
     return source.select(K).distinct()
 
@@ -58,23 +50,21 @@ def inserted_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     return source.select(*TARGET_COLUMNS).join(target.select(K).distinct(), K, "left_anti").select(*TARGET_COLUMNS)
 
 
-def untouched_rows(target: DataFrame, source: DataFrame, broadcast_source: bool = False) -> DataFrame:
-    keys = _maybe_broadcast(source_keys(source), broadcast_source)
-    return target.join(keys, K, "left_anti")
+def untouched_rows(target: DataFrame, source: DataFrame) -> DataFrame:
+    return target.join(source_keys(source), K, "left_anti")
 
 
-def upsert(target: DataFrame, source: DataFrame, broadcast_source: bool = False) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     """Untouched, updated and inserted rows, in the 13 target columns.
 
     When both sides carry ``sale_day``, it is kept too: untouched rows keep
     the day they are stored under, updated and inserted rows take the
-    source's day.  ``broadcast_source`` broadcasts the source's distinct
-    keys (never its rows) for the anti-join that keeps untouched rows.
+    source's day.
     """
     cols = list(TARGET_COLUMNS)
     if PARTITION_COLUMN in target.columns and PARTITION_COLUMN in source.columns:
         cols.append(PARTITION_COLUMN)
-    keep = untouched_rows(target.select(*cols), source, broadcast_source).select(*cols)
+    keep = untouched_rows(target.select(*cols), source).select(*cols)
     updated = target.select(K).join(source.select(*cols), K, "inner").select(*cols)
     inserted = source.select(*cols).join(target.select(K).distinct(), K, "left_anti").select(*cols)
     return keep.unionByName(updated).unionByName(inserted)

@@ -16,17 +16,19 @@ Parquet has no row-level update, so a merge is a two-phase Spark job:
    dynamic partition overwrite, then overwrite each emptied day with no rows.
 
 Publishing reads only the scratch result, so it can be repeated until it
-succeeds: an interrupted publish is finished by running it again.  Days that
-the merge does not touch keep their files.  One writer at a time is assumed.
+succeeds.  Before a publish, a marker beside the table names the scratch folder,
+and the next merge finishes a publish that the marker shows to be open before it
+reads the table.  Days that the merge does not touch keep their files.  One
+writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +36,11 @@ from pyspark.sql import types as T
 from curdflow.functions.dates import as_date
 from curdflow.operators import merge as M
 from curdflow.schemas import PARTITION_COLUMN, STORED_COLUMNS, STORED_TARGET, TARGET, TARGET_COLUMNS
-from curdflow.session import MAX_BROADCAST_KEYS, literal_rows, stable
+from curdflow.session import literal_rows, stable
 
 DAY = PARTITION_COLUMN
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MARKER_SCHEMA = T.StructType([T.StructField("scratch", T.StringType())])
 MANIFEST_SCHEMA = T.StructType([T.StructField(DAY, T.DateType()), T.StructField("emptied", T.BooleanType())])
 
 
@@ -107,9 +110,17 @@ class RevenueTable:
                 f"CREATE TABLE IF NOT EXISTS `{self.database}`.`{self.name}` ({_ddl_columns()}) "
                 f"USING parquet PARTITIONED BY (`{DAY}`) LOCATION '{self.path}'"
             )
+            self._check_location()
             self.refresh_catalog()
         return self.read()
 
+    def _check_location(self) -> None:
+        """Raise if the catalog's table of this name lies in another folder."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{self.database}`.`{self.name}`")
+        location = details.where("col_name = 'Location'").first()["data_type"]
+        if urlparse(location).path.rstrip("/") != urlparse(self.path).path:
+            raise ValueError(f"{self.database}.{self.name} is already registered at {location}, not at {self.path}")
+
     def refresh_catalog(self) -> None:
         """Bring the catalog's partition list in line with the folder."""
         if self.database and self.spark.catalog.tableExists(f"{self.database}.{self.name}"):
@@ -144,18 +155,12 @@ class RevenueTable:
         The target's key and day columns are read once: joined with the
         source's key counts they give both the cardinality check and the
         current days of matched rows.  Raises ``MergeCardinalityError``
-        before anything is written to the table.  The staged source's row
-        count (from Parquet metadata) bounds its distinct keys: up to
-        ``MAX_BROADCAST_KEYS`` the keys are broadcast, so the target's key
-        column and the affected days stream past them without a shuffle;
-        above it the lookups are shuffle joins.
+        before anything is written to the table.
         """
         src = stable(M.with_sale_day(source.select(*TARGET_COLUMNS)), f"{scratch}/source")
         key_counts = src.groupBy(M.K).agg(F.count(F.lit(1)).alias("_src_n"))
-        small = src.count() <= MAX_BROADCAST_KEYS
-        lookup = F.broadcast(key_counts) if small else key_counts
         stored = self.read()
-        matched = stored.select(M.K, DAY).join(lookup, M.K, "inner")
+        matched = stored.select(M.K, DAY).join(key_counts, M.K, "inner")
         matched = stable(matched, f"{scratch}/matched")
         per_day = matched.groupBy(DAY).agg(F.max("_src_n").alias("_max_src_n"))
         src_days = src.select(DAY).distinct().withColumn("_max_src_n", F.lit(0).cast("long"))
@@ -164,7 +169,7 @@ class RevenueTable:
             M.check_cardinality(matched.select(M.K), src)
         affected = [r[DAY] for r in days]
         current = self.read_days(affected) if affected else stored.limit(0)
-        new_rows = M.upsert(current, src, broadcast_source=small)
+        new_rows = M.upsert(current, src)
         return self._stage_result(new_rows, affected, scratch)
 
     def _stage_result(self, new_rows: DataFrame, affected: list, scratch: str) -> PreparedMerge:
@@ -176,7 +181,8 @@ class RevenueTable:
         prepared = PreparedMerge(scratch, affected, [])
         out = M.with_sale_day(new_rows).select(*STORED_COLUMNS)
         out.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(prepared.result_path)
-        present = self._days_in_folder(prepared.result_path)
+        written = self.spark.read.schema(STORED_TARGET).parquet(prepared.result_path)
+        present = {row[DAY] for row in written.select(DAY).distinct().collect()}
         prepared.emptied = [d for d in affected if d not in present]
         manifest = [(d, d in prepared.emptied) for d in affected]
         literal_rows(self.spark, manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -184,17 +190,6 @@ class RevenueTable:
         )
         return prepared
 
-    def _days_in_folder(self, path: str) -> set[dt.date | None]:
-        """Day partitions holding data files, from the folder listing alone."""
-        files = self.spark.read.schema(STORED_TARGET).parquet(path).inputFiles()
-        days: set[dt.date | None] = set()
-        for f in files:
-            m = re.search(rf"/{DAY}=([^/]+)/", f)
-            if m:
-                value = unquote(m.group(1))
-                days.add(None if value == NULL_PARTITION else dt.date.fromisoformat(value))
-        return days
-
     @staticmethod
     def load_prepared(spark: SparkSession, scratch: str) -> PreparedMerge:
         """Re-open a merge prepared earlier, from its scratch folder."""
@@ -204,12 +199,35 @@ class RevenueTable:
         prepared.emptied = [r[DAY] for r in rows if r["emptied"]]
         return prepared
 
+    @property
+    def marker(self) -> str:
+        """The folder beside the table that names the merge being published."""
+        return f"{self.path}.publishing"
+
+    def _mark(self, scratch: str | None) -> None:
+        rows = [(scratch,)] if scratch else []
+        literal_rows(self.spark, rows, MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self.marker)
+
+    def finish_pending(self) -> bool:
+        """Publish again in full what an earlier run had begun to publish; True if there was such a merge."""
+        try:
+            open_merges = self.spark.read.schema(MARKER_SCHEMA).parquet(self.marker).collect()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        for row in open_merges:
+            self.publish(self.load_prepared(self.spark, row["scratch"]))
+        return bool(open_merges)
+
     def publish(self, prepared: PreparedMerge, days: list[dt.date | None] | None = None) -> None:
         """Phase 2: overwrite the affected days from scratch; empty the emptied ones.
 
         ``days`` restricts the publish to some of the affected days; by
-        default all of them.  Repeating a publish gives the same table.
+        default all of them, which also closes the merge.  Repeating a publish
+        gives the same table.
         """
+        self._mark(prepared.scratch)
         todo = prepared.affected if days is None else [d for d in prepared.affected if d in days]
         keep = [d for d in todo if d not in prepared.emptied]
         if keep:
@@ -225,6 +243,8 @@ class RevenueTable:
             if d in prepared.emptied:
                 self._clear_day(d)
         self.refresh_catalog()
+        if days is None:
+            self._mark(None)
 
     def _clear_day(self, day: dt.date | None) -> None:
         """Overwrite one day's partition with no rows."""
@@ -244,7 +264,11 @@ class RevenueTable:
         return prepared
 
     def merge(self, source: DataFrame, scratch: str) -> PreparedMerge:
-        """Upsert ``source`` (target-shaped rows) into the table: prepare, then publish."""
+        """Upsert ``source`` (target-shaped rows) into the table: prepare, then publish.
+
+        A merge whose publish was interrupted is finished first.
+        """
+        self.finish_pending()
         prepared = self.prepare_merge(source, scratch)
         self.publish(prepared)
         return prepared

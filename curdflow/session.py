@@ -13,12 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on distinct keys broadcast for a key lookup against the
-# target: 5 million ids of 36 characters stay within a few hundred MB.
-# Above it the lookup is a shuffle join.
-MAX_BROADCAST_KEYS = 5_000_000
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, as configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -166,19 +166,26 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
-def parse_records(lines: DataFrame, name: str) -> DataFrame:
+def parse_records(lines: DataFrame, name: str, wrapper: str | None = None) -> DataFrame:
     """Parse the data lines of table ``name`` and flag the bad ones.
 
     Input rows are ``(file_path, line_no, line)`` of that table's files.
     Returns one row per non-blank data line (line_no > 1) with the typed
     declared columns, plus ``file_path``, ``line_no``, ``line``,
     ``bad_reason`` (null when the line parses) and ``required_nulls`` (the
-    number of REQUIRED columns that are null).
+    number of REQUIRED columns that are null).  ``wrapper`` is a pattern of
+    names that a price may be wrapped in, as in ``np.float64(21.73)``.
     """
     schema = LANDED[name]
     n = len(schema.fields)
     data = _split_columns(lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != "")))
     raws = [F.when(F.col("_n") == n, field_at(F.col("_f"), i)) for i in range(n)]
+    if wrapper:
+        wrapped = rf"^(?:{wrapper})\((.*)\)$"
+        raws = [
+            F.regexp_replace(raw, wrapped, "$1") if isinstance(field.dataType, T.DoubleType) else raw
+            for raw, field in zip(raws, schema.fields)
+        ]
     data = data.select("file_path", "line_no", "line", "_ok", "_n", *[r.alias(f"_raw{i}") for i, r in enumerate(raws)])
     raw = [F.col(f"_raw{i}") for i in range(n)]
     typed = [_typed(raw[i], f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
@@ -188,7 +195,7 @@ def parse_records(lines: DataFrame, name: str) -> DataFrame:
     return parsed.withColumn("required_nulls", sum(required[1:], required[0]))
 
 
-def parse_day_files(lines: DataFrame, name: str) -> DataFrame:
+def parse_day_files(lines: DataFrame, name: str, wrapper: str | None = None) -> DataFrame:
     """Every line of table ``name``'s files, parsed and judged in one pass.
 
     Adds ``is_header`` and ``header_ok`` for line 1 and ``is_record`` for
@@ -207,7 +214,7 @@ def parse_day_files(lines: DataFrame, name: str) -> DataFrame:
         (is_header & (header == F.lit(header_line(name)))).alias("header_ok"),
         is_record.alias("is_record"),
     )
-    records = parse_records(flagged.where("is_record"), name)
+    records = parse_records(flagged.where("is_record"), name, wrapper)
     others = flagged.where(~F.col("is_record"))
     for f in LANDED[name].fields:
         others = others.withColumn(f.name, F.lit(None).cast(f.dataType))

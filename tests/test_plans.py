@@ -7,6 +7,9 @@ import pytest
 
 from conftest import data_dir
 from curdflow import jobs
+from curdflow.sources.tables import LandedTables
+from curdflow.session import new_work_dir
+from curdflow.plans.target import RevenueTable
 from curdflow.sources import landing as L
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
@@ -28,7 +31,10 @@ def test_day_filter_and_columns_reach_the_scan(spark):
 
 def test_range_read_prunes_partitions(spark):
     plan = plan_of(jobs.read_target_days(spark, data_dir("sf0.001")))
-    assert "PartitionFilters: [isnotnull(sale_day" in plan
+    assert "GreaterThanOrEqual(sale_day,2024-01-10)" in plan
+    table = RevenueTable(spark, f"{new_work_dir(spark, 'test-pruning')}/target")
+    table.overwrite_all(LandedTables(spark, data_dir("sf0.001")).target())
+    assert "PartitionFilters: [isnotnull(sale_day" in plan_of(table.read("2024-01-10", "2024-01-20"))
     assert "(sale_day#" in plan and ">= 2024-01-10" in plan and "<= 2024-01-20" in plan
 
 

@@ -168,8 +168,7 @@ def test_rejected_load_keeps_staging_and_target(spark, bad):
     with pytest.raises(daily.DailyRunFailed):
         daily.daily_run(table, staging, landed(spark, **bad), DS, f"{work}/scratch")
     after = {name: sorted(map(tuple, staging.read(name).collect())) for name in ("users", "cheeses", "utms", "sales")}
-    name = next(iter(bad))
-    assert after[name] == before[name]
+    assert after == before
     assert stored(table) == {tuple(r) for r in BEFORE}
 
 
