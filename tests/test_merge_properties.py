@@ -15,6 +15,7 @@ from curdflow.operators import merge as M
 from curdflow.plans.target import RevenueTable
 from curdflow.schemas import TARGET
 from curdflow.session import new_work_dir
+from curdflow.streaming.ingest import land_sales
 
 KEYS = ["k1", "k2", "k3", "k4", "k5"]
 DAY = dt.datetime(2024, 1, 15, 8)
@@ -95,7 +96,8 @@ def test_replayed_micro_batch_is_not_merged_twice(spark):
     t = jobs._tables(spark, folder)
     work = new_work_dir(spark, "test-replay")
     ingest = jobs._ingest(spark, t, work)
-    batch = t.landed("sales").where("ds <= DATE '2024-01-05'")
+    land_sales(t.landed("sales"), ingest.landing_root, [dt.date(2024, 1, day) for day in range(1, 6)])
+    batch = ingest.landed_lines(spark.read)
     ingest.process_batch(batch, 0)
     once = _stored(ingest.table)
     ingest.process_batch(batch, 0)
