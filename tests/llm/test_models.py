@@ -1,7 +1,9 @@
 """Held-out accuracy of the learned scores, on invented texts."""
 
 import pyarrow as pa
+import pytest
 
+from curdflow.llm import fluency as model
 from curdflow.llm import words
 from curdflow.llm.fluency import fluency, without_poor_text
 from curdflow.llm.toxicity import automaton, labelled_texts, learn, matches, toxicity
@@ -42,3 +44,13 @@ def test_poor_text_is_told_from_prose(spark):
     assert len(kept & set(range(200))) >= 195
     assert fluency(docs.withColumnRenamed("doc_id", "id"), trusted.limit(0)).where("not kept").count() == 0
     assert without_poor_text(docs.limit(0), trusted).count() == 0
+
+
+def test_joined_words_count_like_shared_ones(spark, monkeypatch):
+    docs = keyed(spark, [(i % 45, prose(i, 30, 60)) for i in range(50)] + [(60, None), (61, "w1x " * 9)]).selectExpr("*", "'en' as lang")
+    trusted = spark.createDataFrame([(i,) for i in range(20)], "id long")
+    shared = sorted((row["id"], row["perplexity"]) for row in fluency(docs, trusted).collect())
+    monkeypatch.setattr(model, "HEAD", 0)
+    joined = sorted((row["id"], row["perplexity"]) for row in fluency(docs, trusted).collect())
+    assert len(joined) == 52 and [i for i, _ in joined] == [i for i, _ in shared]
+    assert [p for _, p in joined] == pytest.approx([p for _, p in shared], rel=1e-5)
