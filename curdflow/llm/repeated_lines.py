@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curdflow.llm import words
-from curdflow.llm.shared import copied_if_small, cut, documents
+from curdflow.llm.shared import cut, documents
 
 #: A repeated run with fewer words stays.
 MIN_WORDS = 8
@@ -101,26 +101,27 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return lines.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, count_as: str | None = None) -> DataFrame:
     """Documents (doc_id, text, ...) whose texts have lost the lines of later copies; all rows stay.
 
-    n_chars, where there is one, follows the new text.
+    n_chars, where there is one, follows the new text. `count_as` names a further
+    column for the number of lines that a row has lost.
     """
     gone = cut(repeated_lines(docs.select(F.col("doc_id").alias("id"), "text"), min_words))
-    gone = copied_if_small(gone.select(F.col("id").alias("cut_id"), F.col("lines").alias("cut_lines")), 256)
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("cut_lines", at.cast("long")))
+    gone = gone.select(F.col("id").alias("cut_id"), F.col("lines").alias("cut_lines"))
+    lines = F.split("text", "\n")
+    kept = F.filter(lines, lambda line, at: ~F.array_contains("cut_lines", at.cast("long")))
     text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
     changed = {"text": text}
     if "n_chars" in docs.columns:
         length = F.char_length(text).cast(dict(docs.dtypes)["n_chars"])
         changed["n_chars"] = F.when(F.col("cut_lines").isNull(), F.col("n_chars")).otherwise(length)
-    return joined.select(*[changed.get(name, F.col(name)).alias(name) for name in docs.columns])
+    lost = F.when(F.col("cut_lines").isNull() | F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    counts = [lost.alias(count_as)] if count_as else []
+    return joined.select(*[changed.get(name, F.col(name)).alias(name) for name in docs.columns], *counts)
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the line runs that stood in an earlier place: doc_id, text, n_lines_cut."""
-    docs = documents(spark, tables_dir).select("doc_id", "text")
-    left = without_repeated_lines(docs.withColumn("before", F.col("text")))
-    before, after = [F.when(F.col(name) == "", 0).otherwise(F.size(F.split(name, "\n"))) for name in ("before", "text")]
-    return left.select("doc_id", "text", F.coalesce(before - after, F.lit(0)).alias("n_lines_cut"))
+    return without_repeated_lines(documents(spark, tables_dir).select("doc_id", "text"), count_as="n_lines_cut")

@@ -20,6 +20,8 @@ def test_later_copies_of_lines_go(spark):
     ]
     left = dict(rows(without_repeated_lines(documents(spark, texts)).select("doc_id", "text")))
     assert left == dict(texts) | {2: "second\na b", 3: other + "\n", 7: ""}
+    lost = dict(rows(without_repeated_lines(documents(spark, texts), count_as="lost").select("doc_id", "lost")))
+    assert lost == dict.fromkeys(dict(texts), 0) | {2: 4, 3: 1, 7: 1}
 
 
 def test_repeated_rows_and_empty_tables_keep_their_lines(spark):
