@@ -1,7 +1,9 @@
 """Training sequences packed from whole documents and their lexical neighbours.
 
-Documents are tokenized once. Full windows are cut off long documents; what is
-left is packed in shards. A shard is an inverted BM25 index over token ids, with
+Documents are tokenized once and arranged around a sample of the whole corpus, so
+that those nearest to the same sampled documents follow each other, wherever they
+were stored. Full windows are cut off long documents; what is left is packed in
+shards of that order. A shard is an inverted BM25 index over token ids, with
 document frequencies from the whole corpus. Each seed's most telling tokens are
 looked up in it, and the unused neighbours with the highest scores fill the
 seed's window; the last one is cut to fit and its rest is packed later. What
@@ -30,6 +32,8 @@ WINDOW = 2048
 END_ID = 1
 #: Tokens of the documents that one shard indexes together.
 SHARD_TOKENS = 2_000_000
+#: About how many sampled documents the corpus is arranged around, and how many others each stands for at least.
+LANDMARKS, LANDMARK_DOCUMENTS = 1024, 8
 QUERY_TOKENS = 24
 K1, B = 1.2, 0.75
 
@@ -85,12 +89,16 @@ class Shard:
         self.lists = np.searchsorted(self.tokens[order], np.arange((1 << 16) + 1))
         self.listed, self.listed_weights = self.documents[order], self.weights[order]
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """The score of every document for the seed's most telling tokens."""
-        own = slice(self.rows[seed], self.rows[seed + 1])
-        telling = self.tokens[own]
-        if len(telling) > QUERY_TOKENS:
-            telling = telling[np.argpartition(self.weights[own], -QUERY_TOKENS)[-QUERY_TOKENS:]]
+    def telling(self, document: int) -> np.ndarray:
+        """The document's tokens of the highest weights."""
+        own = slice(self.rows[document], self.rows[document + 1])
+        found = self.tokens[own]
+        if len(found) > QUERY_TOKENS:
+            found = found[np.argpartition(self.weights[own], -QUERY_TOKENS)[-QUERY_TOKENS:]]
+        return found
+
+    def scores(self, telling: np.ndarray) -> np.ndarray:
+        """The score of every document for some distinct tokens."""
         lists = [slice(self.lists[token], self.lists[token + 1]) for token in telling]
         found = np.concatenate([self.listed[part] for part in lists])
         return np.bincount(found, np.concatenate([self.listed_weights[part] for part in lists]), minlength=len(self.rows) - 1)
@@ -120,7 +128,7 @@ def pack(ids: list[np.ndarray], rarity: np.ndarray, window: int = WINDOW) -> lis
             if filled == window:
                 break
             if scores is None:
-                scores = shard.neighbours(seed)
+                scores = shard.scores(shard.telling(seed))
                 scores += 1e-9
             scores[left == 0] = 0
             at = int(scores.argmax())
@@ -147,11 +155,51 @@ def pack(ids: list[np.ndarray], rarity: np.ndarray, window: int = WINDOW) -> lis
     return pieces
 
 
+def arranged(encoded: DataFrame, rarity: np.ndarray, count: int, partitions: int) -> DataFrame:
+    """The rows of (id, ids) in an order that brings documents of like content together.
+
+    They are sorted by the three landmarks with the highest scores for their most
+    telling tokens. A sample of rows tells where to part that order into ranges of
+    about as many tokens; rows with the same three landmarks may be parted too.
+    The computed `encoded` is always dealt out alike.
+    """
+
+    def sampled(column: str, rows: int) -> DataFrame:
+        return numbered.where(F.pmod(F.xxhash64(column), F.lit(1 << 40)) < int(min(1.0, rows / max(1, count)) * (1 << 40)))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch, "ids"):
+                own = Shard([np.frombuffer(ids.as_buffer(), np.uint16) for ids in part.column("ids")], rarity)
+                place = np.zeros(part.num_rows, np.int64)
+                for row in range(part.num_rows):
+                    for near in np.argsort(-landmarks.scores(own.telling(row)), kind="stable")[:3].tolist():
+                        place[row] = place[row] << 11 | near
+                place = place << 30 | (words.mix(part.column("row").to_numpy().astype(np.uint64)) >> np.uint64(34)).astype(np.int64)
+                target = np.searchsorted(bounds, place, side="right").astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(place), pa.array(target)], [*part.schema.names, "place", "target"])
+
+    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+    schema = f"id {dict(encoded.dtypes)['id']}, ids binary, row long, place long, target int"
+    heads = sampled("ids", min(LANDMARKS, count // LANDMARK_DOCUMENTS)).select(F.substring("ids", 1, 2 * WINDOW).alias("ids")).distinct()
+    heads = [np.uint16(END_ID).tobytes(), *sorted(heads.toArrow().column("ids").to_pylist())]
+    landmarks = Shard([np.frombuffer(ids, np.uint16) for ids in heads], rarity)
+    bounds = np.zeros(0, np.int64)
+    if partitions > 1:
+        sample = sampled("row", 100 * partitions).mapInArrow(placed, schema).select("place", F.octet_length("ids").alias("size")).toArrow().sort_by("place")
+        reached = np.cumsum(sample.column("size").to_numpy())
+        if len(reached):
+            bounds = sample.column("place").to_numpy()[np.searchsorted(reached, reached[-1] * np.arange(1, partitions) / partitions)]
+    dealt = numbered.mapInArrow(placed, schema).repartitionById(partitions, "target")
+    return dealt.sortWithinPartitions("place", "row").select("id", "ids")
+
+
 def packed(docs: DataFrame, vocabulary: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """The pieces of all rows of (id, text): id, start, length, doc_tokens, sequence_id, offset, ids (32-bit, little-endian)."""
     encoded = cut(tokenized(docs, vocabulary))
     frequencies = document_frequencies(encoded)
-    count = encoded.count()
+    count, size = encoded.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()
+    partitions = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + size // (2 * shard_tokens))
     rarity = np.log1p((count - frequencies + 0.5) / (frequencies + 0.5))
 
     def written(names: list, ids: list[np.ndarray], first: int, kind: pa.DataType) -> pa.RecordBatch:
@@ -177,7 +225,7 @@ def packed(docs: DataFrame, vocabulary: str, window: int = WINDOW, shard_tokens:
             yield written(names, ids, next_id, kind)
 
     kind = dict(docs.dtypes)["id"]
-    return encoded.mapInArrow(filled, f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    return arranged(encoded, rarity, count, partitions).mapInArrow(filled, f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,23 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packed(keyed(spark, texts).limit(0), default_vocabulary()).count() == 0
 
 
+def test_related_documents_are_packed_together_from_anywhere(spark):
+    subject = {i: i % 50 for i in range(500)}
+    texts = [(i, " ".join(random.Random(i).choices(prose(1000 + subject[i], 12).split(), k=20))) for i in subject]
+    sequences = {}
+    for piece in packed(keyed(spark, texts), default_vocabulary(), window=256, shard_tokens=4000).collect():
+        sequences.setdefault(piece["sequence_id"], []).append(subject[piece["id"]])
+    pairs = [a == b for row in sequences.values() for at, a in enumerate(row) for b in row[:at]]
+    assert len(pairs) > 300 and np.mean(pairs) > 0.5
+
+
+def test_many_copies_are_dealt_over_all_partitions(spark):
+    texts = [(i, prose(0 if i % 3 else i, 20)) for i in range(1500)]
+    pieces = packed(keyed(spark, texts), default_vocabulary(), window=64, shard_tokens=2000)
+    tokens = [row["sum(length)"] for row in pieces.groupBy(pieces.sequence_id.bitwiseAND(-1 << 36)).sum("length").collect()]
+    assert len(tokens) == 8 and max(tokens) < 2 * np.mean(tokens)
+
+
 def test_totals_follow_signed_batches(spark):
     schema = "sign int, text string, source string, lang string"
     store = TokenTotals(spark, new_work_dir(spark, "test-totals"))
