@@ -5,6 +5,9 @@ plus the logarithm of its count, sends arrivals of a Poisson process with rate w
 to random registers, and stops once its next arrival is later than every
 register's earliest one. A register names the shingle that arrived first, so two
 sketches agree in a register with the texts' probability Jaccard similarity.
+A text that repeats a shingle gets a second sketch with all weights 1, so that it
+also meets texts that hold the repeated passage once; without repeats the two
+sketches are the same.
 Bands of registers gather candidates into families. Within a family, a search
 from text to text compares the full shingle sets and follows every link of the
 threshold or more, without writing out the pairs. Families over FAMILY_BYTES are
@@ -61,8 +64,16 @@ def word_sequence(names: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (total[bounds[1:]] - total[bounds[:-1]]) * back[bounds[:-1]]
 
 
+def band_hashes(signature: np.ndarray) -> np.ndarray:
+    """A hash for each band of every row's sketch."""
+    bands = np.zeros((len(signature), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
+    for step in range(BAND_REGISTERS):
+        bands = words.mix(bands * np.uint64(3) + signature[:, step::BAND_REGISTERS])
+    return bands
+
+
 def sketches(part: pa.RecordBatch) -> pa.RecordBatch:
-    """id, two hashes of the word sequence, and a hash for each band of the sketch."""
+    """id, two hashes of the word sequence, and a hash for each band of the weighted and the plain sketch."""
     data, offsets = words.text_bytes(part.column("text"))
     starts, ends, bounds = words.spans(data, offsets)
     names = words.hashes(data, starts, ends)
@@ -73,13 +84,17 @@ def sketches(part: pa.RecordBatch) -> pa.RecordBatch:
     new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (rows[1:] != rows[:-1]))) if len(rows) else np.zeros(0, bool)
     at = np.flatnonzero(new)
     times = np.diff(np.concatenate((at, [len(rows)])))
-    signature = sketch(shingles[at], 1 + np.log(times), rows[at], part.num_rows, BANDS * BAND_REGISTERS)
-    bands = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-    for step in range(BAND_REGISTERS):
-        bands = words.mix(bands * np.uint64(3) + signature[:, step::BAND_REGISTERS])
+    shingles, rows = shingles[at], rows[at]
+    repeats = np.zeros(part.num_rows, bool)
+    repeats[rows[times > 1]] = True
+    again = repeats[rows]
+    weighted = band_hashes(sketch(shingles, 1 + np.log(times), rows, part.num_rows, BANDS * BAND_REGISTERS))
+    plain = band_hashes(sketch(shingles[again], np.ones(again.sum()), rows[again], part.num_rows, BANDS * BAND_REGISTERS))
+    bands = np.concatenate((weighted, plain), axis=1)
+    kept = np.concatenate((np.ones(weighted.shape, bool), repeats[:, None] & (plain != weighted)), axis=1)
     keys = [word_sequence(names + np.uint64(salt), bounds).view(np.int64) for salt in (1, 2)]
-    flat = pa.array(bands.view(np.int64).ravel())
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS), flat)
+    limits = np.concatenate(([0], np.cumsum(kept.sum(axis=1)))).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(limits), pa.array(bands[kept].view(np.int64)))
     return pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, keys), lists], ["id", "key", "check", "bands"])
 
 

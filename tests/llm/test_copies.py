@@ -54,6 +54,15 @@ def test_near_groups(spark, family_bytes):
     assert dict(rows(found)) == near_copies(texts) and found.count() == len(texts)
 
 
+def test_repeated_passages_do_not_hide_near_copies(spark):
+    texts = []
+    for i in range(12):
+        own = prose(i, 120, 100_000).split()
+        texts += [(2 * i, " ".join(own)), (2 * i + 1, " ".join(own + own[:40] * 60))]
+    found = dict(rows(near_groups(keyed(spark, texts))))
+    assert found == near_copies(texts) == {i: i // 2 * 2 for i in range(24)}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [(3, prose(1, 50)), (2, prose(1, 50)), (5, prose(2, 50)), (None, prose(3, 50))])
     docs = docs.withColumn("id", F.lit(1)).withColumn("key", F.lit("k"))
