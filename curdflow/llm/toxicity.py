@@ -2,7 +2,7 @@
 
 The lexicon is learned from labelled texts: words and word beginnings whose
 presence tells toxic texts from others by a likelihood-ratio test. Near-copies
-among the labelled texts count once, so that one much-copied text cannot fill
+with the same label count once, so that one much-copied text cannot fill
 the lexicon with its own words. The terms form a trie; its intersection with a
 Levenshtein automaton of one edit is compiled into a single table, which runs
 over all words of a slice side by side. A match inside quotation marks counts as
@@ -182,14 +182,17 @@ def fit(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
-    """About `most` rows of (text, toxic) at random by id, with near-copies of one another left out."""
+    """About `most` rows of (text, toxic) at random by id, with near-copies that have the same label left out.
+
+    Near-copies agree in all of four min-hashes; a phrase in common is not enough.
+    """
 
     def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text"):
                 names, bounds = words.word_hashes(part.column("text"))
                 windows, limits = words.windows(names, bounds, 3)
-                salted = [np.append(words.mix(windows + np.uint64(salt)), np.uint64(0)) for salt in range(4)]
+                salted = [np.append(words.mix(windows + np.uint64(salt)), np.uint64(2**64 - 1)) for salt in range(4)]
                 lowest = [np.where(np.diff(limits) > 0, np.minimum.reduceat(values, limits[:-1]), 0) for values in salted]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("text"), part.column("toxic"), *[pa.array(low.astype(np.uint64).view(np.int64)) for low in lowest]],
@@ -201,9 +204,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS
     chosen = labels.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < share)
     texts = docs.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id")).select("text", "toxic")
     marked = texts.mapInArrow(least, "text string, toxic int, a long, b long, c long, d long")
-    for name in "abcd":
-        marked = marked.dropDuplicates([name])
-    return cut(marked.select("text", "toxic"))
+    return cut(marked.dropDuplicates(["a", "b", "c", "d", "toxic"]).select("text", "toxic"))
 
 
 def learn(texts: DataFrame) -> tuple[tuple, np.ndarray]:

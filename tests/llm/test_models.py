@@ -18,6 +18,13 @@ def test_automaton_accepts_one_edit():
     assert matches(data, starts, ends, machine).tolist() == list(spelled.values())
 
 
+def test_labelled_texts_with_a_common_phrase_all_count(spark):
+    texts = [(i, f"this phrase is common {prose(i, 6, 10_000)}") for i in range(80)] + [(100 + i, prose(500, 20)) for i in range(9)]
+    labels = spark.createDataFrame([(i, int(i == 100 or i % 4 == 1 and i < 100)) for i, _ in texts], "id long, toxic int")
+    found = labelled_texts(keyed(spark, texts), labels).groupBy("toxic").count().collect()
+    assert dict(map(tuple, found)) == {0: 61, 1: 21}
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made up for the test: "gruzzle" and "blorfen" stand for abuse.
     def text(i):
