@@ -42,11 +42,17 @@ END = "$"
 _DEAD, _START, _HIT = 0, 1, 2
 
 
+def own_terms(own: set[str]) -> set[str]:
+    """What a text with these words, each ending in "$", can tell: their beginnings and the whole words."""
+    return {word[:size] for word in own for size in range(SHORTEST, min(len(word), LONGEST) + 1)} | {word for word in own if len(word) > LONGEST}
+
+
 def term_table(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> list[str]:
     """The telling terms: word beginnings, or whole words ending in "$".
 
     Of beginnings that grow out of each other, the longest stays that keeps nine
-    tenths of the toxic texts.
+    tenths of the toxic texts. Whole words that may match with one edit stay beside
+    the beginning that covers them.
     """
 
     def statistic(term: str) -> float:
@@ -62,10 +68,13 @@ def term_table(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> li
         longer[term[:-1]] = max(longer.get(term[:-1], 0), a)
     telling = {term: value for term in counts if (value := statistic(term)) >= TELLING and longer.get(term, 0) < 0.9 * counts[term][0]}
     chosen: list[str] = []
+    covered: list[str] = []
     for term in sorted(telling, key=lambda term: (-telling[term], term)):
         if not any(term.startswith(other) or other.startswith(term) for other in chosen):
             chosen.append(term)
-    return chosen[:MOST_TERMS]
+        elif term.endswith(END) and len(term.removesuffix(END).encode()) >= FUZZY_BYTES:
+            covered.append(term)
+    return chosen[:MOST_TERMS] + covered[:MOST_TERMS]
 
 
 def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,7 +227,7 @@ def learn(texts: DataFrame) -> tuple[tuple, np.ndarray]:
                 starts, ends, _ = words.spans(data, offsets)
                 raw = text.encode()
                 own = {raw[start:end].decode() + END for start, end in zip(starts.tolist(), ends.tolist())}
-                counts[toxic > 0].update({word[:size] for word in own for size in range(SHORTEST, min(len(word), LONGEST) + 1)})
+                counts[toxic > 0].update(own_terms(own))
         terms = list(counts[0].keys() | counts[1].keys())
         columns = [pa.array(terms, pa.string()), *[pa.array([part[term] for term in terms], pa.int64()) for part in (counts[1], counts[0])]]
         yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])

@@ -1,12 +1,14 @@
 """Held-out accuracy of the learned scores, on invented texts."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
 from curdflow.llm import fluency as model
 from curdflow.llm import words
 from curdflow.llm.fluency import fluency, without_poor_text
-from curdflow.llm.toxicity import automaton, labelled_texts, learn, matches, toxicity
+from curdflow.llm.toxicity import automaton, labelled_texts, learn, matches, own_terms, term_table, toxicity
 from plain import documents, keyed, prose
 
 
@@ -18,6 +20,17 @@ def test_automaton_accepts_one_edit():
     assert matches(data, starts, ends, machine).tolist() == list(spelled.values())
 
 
+def test_inflected_and_long_words_match_with_one_edit():
+    # Made up for the test: forms of "gruzzle" and a long word stand for abuse.
+    toxic = ["gruzzle"] * 40 + ["gruzzles"] * 20 + ["gruzzlement"] * 10 + ["blorfenwhistlers"] * 30
+    counts = Counter(term for word in toxic for term in own_terms({word + "$"}))
+    machine = automaton(term_table({term: (count, 0) for term, count in counts.items()}, len(toxic), 900))
+    spelled = {"gruzzle": 1, "gruzzlement": 1, "gr1zzle": 2, "gruzle": 2, "blorfenwhistlers": 1, "bl0rfenwhistlers": 2, "puzzle": 0}
+    data, offsets = words.text_bytes(pa.array([" ".join(spelled)]))
+    starts, ends, _ = words.spans(data, offsets)
+    assert matches(data, starts, ends, machine).tolist() == list(spelled.values())
+
+
 def test_labelled_texts_with_a_common_phrase_all_count(spark):
     texts = [(i, f"this phrase is common {prose(i, 6, 10_000)}") for i in range(80)] + [(100 + i, prose(500, 20)) for i in range(9)]
     labels = spark.createDataFrame([(i, int(i == 100 or i % 4 == 1 and i < 100)) for i, _ in texts], "id long, toxic int")
