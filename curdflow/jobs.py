@@ -31,6 +31,7 @@ from curdflow.operators import reports as R
 from curdflow.plans import daily, generate
 from curdflow.plans.staging import ANY_NAME, TABLE_ORDER, LoadRejected, StagingArea, check_load
 from curdflow.plans.target import RevenueTable, write_partitioned
+from curdflow.plans.versions import VersionedTable
 from curdflow.schemas import KEY_COLUMN, LANDED, SALES, TARGET_COLUMNS, TYPED_TABLE, UTMS, columns
 from curdflow.session import enable_adaptive, literal_rows, new_work_dir, stable
 from curdflow.sources import csv_files
@@ -642,10 +643,49 @@ def recover_late_sales(spark: SparkSession, tables_dir: str, target: str | None
     return table.read()
 
 
+def _versioned(t: LandedTables, work: str) -> VersionedTable:
+    """A versioned revenue table under ``work`` that holds the stored rows."""
+    table = VersionedTable(t.spark, f"{work}/revenue")
+    table.create(t.target())
+    return table
+
+
+def _all_merged(t: LandedTables, work: str) -> VersionedTable:
+    """The stored table after every landed day was merged, ascending; refused days are in its log of merges."""
+    table = _versioned(t, work)
+    sources = E.multi_day_source(t.landed("sales"), t.landed("users"), t.landed("cheeses"), t.landed("utms"))
+    table.merge("landed days", sources, _landed_days(t))
+    return table
+
+
+def undo_day(spark: SparkSession, tables_dir: str, bad_day=dt.date(2024, 1, 15)) -> DataFrame:
+    """Merge every landed day, then take one back: the table as if that day had never been merged."""
+    table = _all_merged(_tables(spark, tables_dir), new_work_dir(spark, "undo-day"))
+    table.undo(bad_day)
+    return table.read()
+
+
+def target_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row that merging the landed days inserts or overwrites, with its old and new values."""
+    table = _all_merged(_tables(spark, tables_dir), new_work_dir(spark, "changes"))
+    return table.changes().select("ds", "change", *TARGET_COLUMNS)
+
+
+def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, quantity, revenue and shoppers so far per stored day, as kept by the merges of all landed days."""
+    return _all_merged(_tables(spark, tables_dir), new_work_dir(spark, "totals")).totals()
+
+
+def compact_target(spark: SparkSession, tables_dir: str, max_rows: int = 1_000_000) -> DataFrame:
+    """Rewrite the stored table into as few files per day as ``max_rows`` allows, ordered by sale_id; list them."""
+    table = _versioned(_tables(spark, tables_dir), new_work_dir(spark, "compact"))
+    table.compact(max_rows)
+    return table.files().drop("file")
+
+
 def _ingest(spark: SparkSession, t: LandedTables, work: str) -> IncrementalIngest:
-    table = _stored(spark, t, work)
     return IncrementalIngest(
-        spark, table, f"{work}/landing", t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/stream"
+        spark, _versioned(t, work), f"{work}/landing", t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/stream"
     )
 
 

@@ -52,6 +52,9 @@ SALES = T.StructType(
     ]
 )
 
+# Shopper records of many days in one file: those of the landed table with their landing date.
+SHOPPER_HISTORY = T.StructType([*USERS.fields, T.StructField("ds", T.DateType())])
+
 # Landed file name -> declared schema.  The file names are those of the
 # landing folder: data-<ds>/<name>.csv
 LANDED = {"users": USERS, "cheeses": CHEESES, "utms": UTMS, "sales": SALES}

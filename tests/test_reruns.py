@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from conftest import data_dir
@@ -56,18 +57,26 @@ def ingest_of(spark, days):
     return ingest
 
 
-def test_replayed_batch_is_not_merged_from_a_half_merged_table(spark):
+def test_replayed_batch_keeps_what_others_merged_since(spark):
     days = [dt.date(2024, 1, day) for day in range(10, 17)]
-    whole, stopped = ingest_of(spark, days), ingest_of(spark, days)
-    whole.run_available()
-    publish = stopped.table.publish
-    interrupted(stopped.table, 2)
+    ingest = ingest_of(spark, days)
+    process = ingest.process_batch
+
+    def stopped(batch, batch_id):
+        process(batch, batch_id)
+        raise Stopped
+
+    ingest.process_batch = stopped
     with pytest.raises(Exception, match="Stopped"):
-        stopped.run_available()
-    stopped.table.publish = publish
-    stopped.run_available()
-    assert rows_of_spark(stopped.table.read()) == rows_of_spark(whole.table.read())
-    assert sorted(row["ds"] for row in stopped.consumed_days().collect()) == days
+        ingest.run_available()
+    alone = rows_of_spark(ingest.table.read())
+    other = ingest.table.read().where("sale_day = '2024-01-12'").limit(2).withColumn("ds", F.col("sale_day"))
+    ingest.table.merge("another job", other.withColumn("quantity", F.lit(77)).withColumn("sale_id", F.concat(F.lit("x"), "sale_id")))
+    both = rows_of_spark(ingest.table.read())
+    ingest.process_batch = process
+    ingest.run_available()
+    assert rows_of_spark(ingest.table.read()) == both and sum((both - alone).values()) == 2
+    assert sorted(row["ds"] for row in ingest.consumed_days().collect()) == days
 
 
 @pytest.mark.parametrize("fault", ["header", "field", "value"])
