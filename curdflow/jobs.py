@@ -25,6 +25,8 @@ from curdflow.functions.columns import total_revenue as revenue_expr
 from curdflow.functions.draws import Draws
 from curdflow.functions.vocab import UTM_CONTENTS, UTM_SOURCES
 from curdflow.operators import enrich as E
+from curdflow.operators import forecast as U
+from curdflow.operators import history as S
 from curdflow.operators import merge as M
 from curdflow.operators import quality as Q
 from curdflow.operators import reports as R
@@ -43,6 +45,8 @@ LOG = logging.getLogger("curdflow")
 RUN_DATE = dt.date(2024, 1, 15)
 SEED = generate.DEFAULT_SEED
 SALES_COLUMNS = columns(SALES)
+# Landed dimension -> the column that tells when a sale's key last landed in it.
+ORPHAN_DAYS = {"users": "user_day", "cheeses": "cheese_day", "utms": "utm_day"}
 LOAD_REPORT = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("status", T.StringType()), T.StructField("rows", T.LongType())]
 )
@@ -643,6 +647,82 @@ def recover_late_sales(spark: SparkSession, tables_dir: str, target: str | None
     return table.read()
 
 
+def _dated_orphans(t: LandedTables) -> DataFrame:
+    """Dated sales that miss a dimension row on their own landing day, with the last day each key landed."""
+    sales = t.landed("sales").where("sale_date is not null")
+    for name, day in ORPHAN_DAYS.items():
+        sales = S.with_last_landing(sales, t.landed(name), KEY_COLUMN[name], day)
+    whole = F.lit(True)
+    for day in ORPHAN_DAYS.values():
+        whole = whole & F.col(day).eqNullSafe(F.col("ds"))
+    return sales.where(~whole)
+
+
+def recover_orphan_sales(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Insert the sales that the star join drops, with the details that their keys had when they last landed."""
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "recover-orphans")
+    table = _stored(spark, t, work, target)
+    rows = stable(R.absent(_dated_orphans(t), table.read()), f"{work}/orphans")
+    for name, day in ORPHAN_DAYS.items():
+        details = t.landed(name).withColumnRenamed("ds", day).drop("updated_at")
+        rows = rows.join(details, [KEY_COLUMN[name], day])
+    rows = rows.withColumn("total_revenue", revenue_expr(F.col("price"), F.col("quantity")))
+    table.merge(R.newest(stable(rows.select("ds", *TARGET_COLUMNS), f"{work}/rows")), f"{work}/scratch")
+    return table.read()
+
+
+def lost_orphan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orphans that cannot be recovered, with the keys that never landed by their day."""
+    keys = [F.when(F.col(day).isNull(), F.lit(KEY_COLUMN[name])) for name, day in ORPHAN_DAYS.items()]
+    lost = _dated_orphans(_tables(spark, tables_dir)).withColumn("missing", F.concat_ws(", ", *keys))
+    return lost.where("missing != ''").select("sale_id", "ds", "missing")
+
+
+def forget_shoppers(spark: SparkSession, tables_dir: str, cutoff=dt.date(2024, 2, 1), target: str | None = None) -> DataFrame:
+    """Remove id and name of shoppers without a sale since ``cutoff`` from the stored table.
+
+    Only days that hold such a shopper are rewritten, in place, so the table
+    keeps no copy.  Scratch folders of earlier merges are not the table's; let
+    the storage's expiry rules clear them.
+    """
+    t = _tables(spark, tables_dir)
+    work = new_work_dir(spark, "forget")
+    table = _stored(spark, t, work, target)
+    table.finish_pending()
+    since = F.unix_date(D.utc_day(F.col("sale_date"))) >= F.unix_date(F.lit(D.as_date(cutoff)))
+    buyers = table.read().where(since).select("user_id").unionByName(t.landed("sales").where(since).select("user_id"))
+    active = stable(buyers.where("user_id is not null").distinct().withColumn("active", F.lit(True)), f"{work}/active")
+    known = F.col("user_id").isNotNull() | F.col("user_name").isNotNull()
+    idle = table.read().where(known).join(active, "user_id", "left_anti").select("sale_day").distinct()
+    days = [row["sale_day"] for row in idle.collect()]
+    if days:
+        rows = table.read_days(days).join(active, "user_id", "left")
+        for name in ("user_id", "user_name"):
+            rows = rows.withColumn(name, F.when(F.col("active"), F.col(name)))
+        table.publish(table.stage_days(rows.drop("active"), days, f"{work}/scratch"))
+    return table.read()
+
+
+def shopper_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name, birth date and sign-up date each shopper had from when to when."""
+    return S.shopper_periods(_tables(spark, tables_dir).landed("users"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 2, 23)) -> DataFrame:
+    """Expected units of each product on the seven days from ``from_day``."""
+    t = _tables(spark, tables_dir)
+    known = [t.landed(name).where(F.col("ds") < F.lit(D.as_date(from_day))) for name in ("sales", "cheeses")]
+    return U.forecast(stable(U.units_sold(*known), new_work_dir(spark, "units")), D.as_date(from_day))
+
+
+def demand_forecast_errors(spark: SparkSession, tables_dir: str, last_week=dt.date(2024, 2, 23), weeks: int = 4) -> DataFrame:
+    """The forecast's error in each of some past weeks, beside that of repeating the week before."""
+    t = _tables(spark, tables_dir)
+    units = stable(U.units_sold(t.landed("sales"), t.landed("cheeses")), new_work_dir(spark, "units"))
+    return U.forecast_errors(units, [D.as_date(last_week) - dt.timedelta(weeks=week) for week in range(weeks)])
+
+
 def _versioned(t: LandedTables, work: str) -> VersionedTable:
     """A versioned revenue table under ``work`` that holds the stored rows."""
     table = VersionedTable(t.spark, f"{work}/revenue")

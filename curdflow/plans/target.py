@@ -170,9 +170,9 @@ class RevenueTable:
         affected = [r[DAY] for r in days]
         current = self.read_days(affected) if affected else stored.limit(0)
         new_rows = M.upsert(current, src)
-        return self._stage_result(new_rows, affected, scratch)
+        return self.stage_days(new_rows, affected, scratch)
 
-    def _stage_result(self, new_rows: DataFrame, affected: list, scratch: str) -> PreparedMerge:
+    def stage_days(self, new_rows: DataFrame, affected: list, scratch: str) -> PreparedMerge:
         """Write the new content of the affected days and the day manifest.
 
         Rows that carry ``sale_day`` keep it; others get the UTC day of
