@@ -51,7 +51,7 @@ def learn(labelled: DataFrame) -> list[tuple[str, str]]:
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     share = labelled.groupBy("lang").agg((F.lit(2.0 * TEXTS) / F.count(F.lit(1))).alias("share"))
-    rows = rows.join(share, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    rows = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.char_length("text") - PIECE, F.lit(0)) + 1).cast("int") + 1
     pieces = rows.select("lang", F.substring("text", start, F.lit(PIECE)).alias("piece")).distinct()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("piece"), "piece")
