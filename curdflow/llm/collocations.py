@@ -242,7 +242,7 @@ def collocations(docs: DataFrame) -> DataFrame:
     while frontier:
         limits = table(frontier)
         opened = frequent.join(limits, "lang").where("f <= frontier")
-        longer = longer_counts(docs.where(F.col("lang").isin(list(frontier))), pairs, opened)
+        longer = cut(longer_counts(docs.where(F.col("lang").isin(list(frontier))), pairs, opened))
         scored = cut(survivors(frequent, _phrase(pairs.unionByName(longer)), limits))
         last = last_scores(scored)
         # Beyond the frontier no phrase passes 1000 n / (frontier + 1).
