@@ -139,13 +139,30 @@ def _counted(docs: DataFrame, found: Callable[[pa.RecordBatch], Iterator[pa.Reco
 
 
 def pair_counts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Pairs of words that stand LEAST times, given the words that do."""
-    known = docs.sparkSession.sparkContext.broadcast(bit_map(frequent.select("name")))
+    """Pairs of words that stand LEAST times, given the words that do.
 
-    def found(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    Most pairs are rare, so all are first counted by one short name each; only those whose name is frequent are then counted
+    with their words.
+    """
+    context = docs.sparkSession.sparkContext
+    known = context.broadcast(bit_map(frequent.select("name")))
+
+    def pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names, piece, _ = piece_words(part)
         good = _held(known.value, names)
-        yield _tally(names, np.flatnonzero(good[:-1] & good[1:] & (piece[:-1] == piece[1:])), 2)
+        at = np.flatnonzero(good[:-1] & good[1:] & (piece[:-1] == piece[1:]))
+        return names, at, _joined(names[at], names[at + 1])
+
+    def named(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        name, count = np.unique(pairs(part)[2], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(count)], ["name", "f"])
+
+    counted = _mapped(docs, named, "name long, f long").groupBy("name").agg(F.sum("f").alias("f"))
+    often = context.broadcast(bit_map(counted.where(F.col("f") >= LEAST).select("name")))
+
+    def found(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        names, at, name = pairs(part)
+        yield _tally(names, at[_held(often.value, name)], 2)
 
     return _counted(docs, found)
 
