@@ -9,8 +9,9 @@ A text that repeats a shingle gets a second sketch with all weights 1, so that i
 also meets texts that hold the repeated passage once; without repeats the two
 sketches are the same.
 Bands of registers gather candidates into families. Within a family, a search
-from text to text compares the full shingle sets and follows every link of the
-threshold or more, without writing out the pairs. Families over FAMILY_BYTES are
+from text to text follows every link of the threshold or more, without writing
+out the pairs: texts that share one of their rarest shingles are compared by
+their full shingle sets. Families over FAMILY_BYTES are
 cut into blocks, and every two blocks meet in a task of their own.
 
 A text of fewer than five words has one shingle of all its words. Texts without
@@ -98,34 +99,64 @@ def sketches(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([part.column("id"), *map(pa.array, keys), lists], ["id", "key", "check", "bands"])
 
 
-def linked(texts: pa.Array, similarity: float = SIMILARITY) -> np.ndarray:
-    """For each text the number of the first one that links of `similarity` or more lead to."""
+def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges from `starts` up to `ends`, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+def rarest_first(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, numbered and sorted by how few of the texts have them, and the bounds of the texts."""
     names, bounds = words.word_hashes(texts)
     shingles, limits = words.windows(names, bounds, SHINGLE_WORDS)
-    rows = np.repeat(np.arange(len(texts)), np.diff(limits))
-    pairs = np.unique(np.stack((rows.astype(np.uint64), np.unique(shingles, return_inverse=True)[1].astype(np.uint64))), axis=1).astype(np.int64)
-    rows, codes = pairs
-    sizes = np.bincount(rows, minlength=len(texts))
-    limits = np.concatenate(([0], np.cumsum(sizes)))
-    root = np.full(len(texts), -1)
+    codes = np.unique(shingles, return_inverse=True)[1]
+    count = int(codes.max(initial=0)) + 1
+    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(limits)) * count + codes)
+    rows, codes = np.divmod(pairs, count)
+    rank = np.empty(count, np.int64)
+    rank[np.argsort(np.bincount(codes, minlength=count), kind="stable")] = np.arange(count)
+    pairs = np.sort(rows * count + rank[codes])
+    return pairs % count, np.searchsorted(pairs, np.arange(len(texts) + 1) * count)
+
+
+def linked(texts: pa.Array, similarity: float = SIMILARITY) -> np.ndarray:
+    """For each text the number of the first one that links of `similarity` or more lead to.
+
+    Of two linked texts, each lacks at most a share of 1 - similarity of the other's
+    shingles, so they have one of their rarest shingles in common. Partners are only
+    looked for under those: what a whole family shares does not bring texts together.
+    """
+    codes, limits = rarest_first(texts)
+    sizes = np.diff(limits)
+    telling = np.minimum(sizes, sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1)
+    places = spread(limits[:-1], limits[:-1] + telling)
+    order = np.argsort(codes[places], kind="stable")
+    listed, owners = codes[places][order], np.repeat(np.arange(len(texts)), telling)[order]
+    root, wasted = np.full(len(texts), -1), 0
     present = np.zeros(int(codes.max(initial=-1)) + 1, bool)
-    rest, rest_rows, rest_codes = np.arange(len(texts)), rows, codes
     for start in range(len(texts)):
         if root[start] >= 0:
             continue
         root[start], queue = start, [start]
         while queue:
+            if wasted > len(owners):  # most of what is looked up has its group
+                open_rows = root[owners] < 0
+                listed, owners, wasted = listed[open_rows], owners[open_rows], 0
             hub = queue.pop()
-            if (root[rest] >= 0).sum() * 4 > len(rest):
-                open_rows = root[rest_rows] < 0
-                rest, rest_rows, rest_codes = rest[root[rest] < 0], rest_rows[open_rows], rest_codes[open_rows]
-            if not len(rest):
-                break
             own = codes[limits[hub] : limits[hub + 1]]
+            rare = own[: telling[hub]]
+            found = owners[spread(np.searchsorted(listed, rare), np.searchsorted(listed, rare, side="right"))]
+            fresh = found[root[found] < 0]
+            wasted += len(found) - len(fresh) + 1
+            fresh = np.unique(fresh)
+            fresh = fresh[np.minimum(sizes[fresh], len(own)) >= similarity * np.maximum(sizes[fresh], len(own)) - 1e-9]
+            if not len(fresh):
+                continue
             present[own] = True
-            shared = np.bincount(rest_rows[present[rest_codes]], minlength=len(texts))[rest]
+            held = present[codes[spread(limits[fresh], limits[fresh + 1])]]
             present[own] = False
-            near = rest[(shared >= similarity * (sizes[rest] + len(own) - shared)) & (root[rest] < 0)]
+            shared = np.add.reduceat(held, np.cumsum(sizes[fresh]) - sizes[fresh], dtype=np.int64)
+            near = fresh[shared >= similarity * (sizes[fresh] + len(own) - shared)]
             root[near] = start
             queue += near.tolist()
     return root
@@ -207,4 +238,4 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     """The rows of documents (doc_id, text, ...) that name their group of near-copies, so one document of each stays."""
     found = near_groups(docs.select(F.col("doc_id").alias("id"), "text"))
     copies = found.where(~F.col("id").eqNullSafe(F.col("group_id"))).select(F.col("id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy_id"]), "left_anti")

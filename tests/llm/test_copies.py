@@ -1,10 +1,14 @@
 """Exact and near copies against plain versions."""
 
+import random
+import time
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from curdflow.llm.exact_copies import build_index, find_copies, sha256, split_directory
-from curdflow.llm.near_copies import components, near_groups, without_near_copies
+from curdflow.llm.near_copies import components, linked, near_groups, without_near_copies
 from curdflow.session import new_work_dir
 from plain import documents, keyed, prose, rows, words
 
@@ -63,6 +67,28 @@ def test_repeated_passages_do_not_hide_near_copies(spark):
     assert found == near_copies(texts) == {i: i // 2 * 2 for i in range(24)}
 
 
+def test_links_among_texts_that_share_a_template():
+    template, texts = prose(7, 100, 100_000), []
+    for i in range(4000):
+        texts.append(template + " " + prose(100 + i // 2, 100, 100_000) + (" more" if i % 2 else ""))
+    began = time.monotonic()
+    assert linked(pa.array(texts)).tolist() == [i // 2 * 2 for i in range(4000)]
+    assert time.monotonic() - began < 20
+
+
+def test_links_equal_those_of_all_pairs():
+    draw = random.Random(5)
+    for _ in range(60):
+        base = [prose(draw.randrange(10**6), 40, 30).split() for _ in range(3)]
+        texts = []
+        for i in range(25):
+            own = list(draw.choice(base))[: draw.choice([2, 5, 9, 25, 40])]
+            for _ in range(draw.randrange(3)):
+                own[draw.randrange(len(own))] = "new"
+            texts.append((i, " ".join(own)))
+        assert dict(enumerate(linked(pa.array([text for _, text in texts])).tolist())) == near_copies(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [(3, prose(1, 50)), (2, prose(1, 50)), (5, prose(2, 50)), (None, prose(3, 50))])
     docs = docs.withColumn("id", F.lit(1)).withColumn("key", F.lit("k"))
