@@ -35,6 +35,8 @@ from curdflow.session import new_work_dir
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
+#: Frames that one task reads.
+TASK_FRAMES = 32
 
 #: Of the seekable format: the magic numbers of the skippable frame and of its footer.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -150,29 +152,31 @@ class Frames:
         return zstandard.ZstdDecompressor().decompress(self.file.read_at(packed, self.starts[frame]), max_output_size=whole)
 
 
-def parsed(content: bytes, place: int) -> tuple[dict[str, str], bytes, int]:
-    """Fields and payload of the record at a place in a frame, and the place after it."""
+def parsed(content: bytes, place: int) -> tuple[dict[str, str], bytes]:
+    """Fields and payload of the record at a place in a frame."""
     end = content.index(b"\r\n\r\n", place)
     fields = dict(line.split(": ", 1) for line in content[place:end].decode().split("\r\n")[1:])
-    start, size = end + 4, int(fields["Content-Length"])
-    block = content[start : start + size]
-    return fields, block.partition(b"\r\n\r\n")[2], start + size + 4
+    block = content[end + 4 : end + 4 + int(fields["Content-Length"])]
+    return fields, block.partition(b"\r\n\r\n")[2]
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """The records in all frames that the index names: page_id, payload, payload_bytes, payload_digest, record_type, refers_to."""
+    """The records that the index names: page_id, payload, payload_bytes, payload_digest, record_type, refers_to.
+
+    A frame is fetched once for all of its records that are asked for, and each record is read from its place.
+    """
     kind = dict(index.dtypes)["page_id"]
     names = ["page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, frames = None, None
         for batch in batches:
-            for archive, frame in zip(*[column.to_pylist() for column in batch.columns]):
+            for archive, frame, places in zip(*[column.to_pylist() for column in batch.columns]):
                 if archive != path:
                     path, frames = archive, Frames(archive)
-                content, place, rows = frames.read(frame), 0, []
-                while place < len(content):
-                    fields, payload, place = parsed(content, place)
+                content, rows = frames.read(frame), []
+                for place in places:
+                    fields, payload = parsed(content, place)
                     digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "revisit"
                     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"{archive}: the payload of {fields['WARC-Record-ID']} does not have its digest")
@@ -181,8 +185,11 @@ def read_archives(index: DataFrame) -> DataFrame:
                 kinds = (pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
-    frames = index.select("archive", "frame").distinct().repartitionByRange("archive", "frame").sortWithinPartitions("archive", "frame")
-    found = frames.mapInArrow(read, "page_id string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    frames = cut(index.groupBy("archive", "frame").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    # The rows are tiny but stand for a frame each, so their bytes can't tell how many tasks they need.
+    tasks = 1 + frames.count() // TASK_FRAMES
+    dealt = frames.repartitionByRange(tasks, "archive", "frame").sortWithinPartitions("archive", "frame")
+    found = dealt.mapInArrow(read, "page_id string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to string")
     return found.withColumn("page_id", F.col("page_id").cast(kind)).withColumn("refers_to", F.col("refers_to").cast(kind))
 
 

@@ -94,5 +94,11 @@ def test_archives_read_back(spark):
         found = read_archives(write_archives(table, new_work_dir(spark, "test-archives"), least))
         assert {tuple(row) for row in found.collect()} == {tuple(row) for row in expected} and found.count() == len(pages)
     index = write_archives(table, new_work_dir(spark, "test-archives"))
-    assert 6 in {row["page_id"] for row in read_archives(index.where("page_id = 6")).collect()}
+    assert [row["page_id"] for row in read_archives(index.where("page_id in (2, 4)").orderBy("page_id")).select("page_id").collect()] == [2, 4]
     assert read_archives(write_archives(table.limit(0), new_work_dir(spark, "test-archives"))).count() == 0
+
+
+def test_more_frames_are_read_by_more_tasks(spark):
+    pages = spark.range(150).selectExpr("id page_id", "'u' url", "repeat(cast(id as string), 600000) html")
+    found = read_archives(write_archives(pages, new_work_dir(spark, "test-archives")))
+    assert found.rdd.getNumPartitions() > 1 and found.count() == 150
