@@ -108,7 +108,10 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of documents (doc_id, text, ...) that share no run of ten words with a benchmark item."""
+    """The rows of documents (doc_id, text, ...) that share no run of ten words with a benchmark item.
+
+    An item of fewer words counts as one run: documents that hold all of it go.
+    """
     found = contamination(docs.select(F.col("doc_id").alias("id"), "text"), items.select("item_id", "text"))
     dirty = found.select(F.col("id").alias("contaminated_id"))
-    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("contaminated_id")), "left_anti")
+    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["contaminated_id"]), "left_anti")

@@ -243,7 +243,7 @@ def fluency(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def fluency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's perplexity under the model of the texts labelled good, and whether it is kept."""
-    docs = documents(spark, tables_dir).withColumnRenamed("doc_id", "id")
+    docs = documents(spark, tables_dir).select(F.col("doc_id").alias("id"), "text", "lang")
     return fluency(docs, labelled_good(spark, tables_dir)).withColumnRenamed("id", "doc_id")
 
 
@@ -254,6 +254,7 @@ def labelled_good(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_poor_text(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of documents (doc_id, text, lang, ...) that read like the trusted ones."""
-    found = fluency(docs.withColumnRenamed("doc_id", "id"), trusted)
+    found = fluency(docs.select(F.col("doc_id").alias("id"), "text", "lang"), trusted)
     poor = found.groupBy(F.col("id").alias("poor_id")).agg(F.bool_or("kept").alias("kept")).where("not kept")
-    return docs.join(copied_if_small(cut(poor), 16), F.col("doc_id").eqNullSafe(F.col("poor_id")), "left_anti")
+    poor = copied_if_small(cut(poor), 16)
+    return docs.join(poor, docs["doc_id"].eqNullSafe(poor["poor_id"]), "left_anti")

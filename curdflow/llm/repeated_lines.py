@@ -109,17 +109,17 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, count_as
     """
     gone = cut(repeated_lines(docs.select(F.col("doc_id").alias("id"), "text"), min_words))
     gone = gone.select(F.col("id").alias("cut_id"), F.col("lines").alias("cut_lines"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("cut_lines", at.cast("long")))
-    text = F.when(F.col("cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
+    lines, cut_lines = F.split(docs["text"], "\n"), gone["cut_lines"]
+    kept = F.filter(lines, lambda line, at: ~F.array_contains(cut_lines, at.cast("long")))
+    text = F.when(cut_lines.isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["cut_id"]), "left")
     changed = {"text": text}
     if "n_chars" in docs.columns:
         length = F.char_length(text).cast(dict(docs.dtypes)["n_chars"])
-        changed["n_chars"] = F.when(F.col("cut_lines").isNull(), F.col("n_chars")).otherwise(length)
-    lost = F.when(F.col("cut_lines").isNull() | F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+        changed["n_chars"] = F.when(cut_lines.isNull(), docs["n_chars"]).otherwise(length)
+    lost = F.when(cut_lines.isNull() | docs["text"].isNull(), 0).otherwise(F.size(lines) - F.size(kept))
     counts = [lost.alias(count_as)] if count_as else []
-    return joined.select(*[changed.get(name, F.col(name)).alias(name) for name in docs.columns], *counts)
+    return joined.select(*[changed.get(name, docs[name]).alias(name) for name in docs.columns], *counts)
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
