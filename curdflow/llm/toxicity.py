@@ -5,8 +5,10 @@ presence tells toxic texts from others by a likelihood-ratio test. Near-copies
 with the same label count once, so that one much-copied text cannot fill
 the lexicon with its own words. The terms form a trie; its intersection with a
 Levenshtein automaton of one edit is compiled into a single table, which runs
-over all words of a slice side by side. A match inside quotation marks counts as
-quoted, not as abuse, and matches that stand close together count as a cluster.
+over all words of a slice side by side. An edit is a letter that is added, left
+out or replaced, or two neighbours that changed places. A match between an opening
+and a closing quotation mark counts as quoted, not as abuse, and matches that
+stand close together count as a cluster.
 A logistic model, fitted on the same labelled texts, turns the counts into a
 score between 0 and 1.
 
@@ -32,14 +34,50 @@ from curdflow.llm.shared import cut, documents
 TRAINING_ROWS = 20_000
 #: Likelihood-ratio statistic from which a term counts as telling.
 TELLING = 20.0
-MOST_TERMS = 300
-#: Whole words of this many bytes or more also match with one edit.
-FUZZY_BYTES = 5
+#: Whole words of this many letters or more also match with one edit.
+FUZZY_LETTERS = 5
 SHORTEST, LONGEST = 4, 14
 CONTEXT_WORDS = 20
+#: A quotation of more words does not count as one.
+QUOTED_WORDS = 60
 END = "$"
 
 _DEAD, _START, _HIT = 0, 1, 2
+_QUOTES = np.array([ord(sign) for sign in '"«»“”„‟'], np.uint32)
+
+
+def lettered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of a text column in lower case, which of them stand in words, and the offsets of the rows in them."""
+    data, offsets = words.text_bytes(pc.utf8_lower(texts.fill_null("")))
+    before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    signs = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    # Latin-1 signs and general punctuation, quotation marks among them, are no letters.
+    marks = (signs < 0xC0) & (signs != ord("ª")) & (signs != ord("º")) | (signs >= 0x2000) & (signs < 0x2070)
+    return signs, np.where(signs < 128, words.IN_WORD[np.minimum(signs, 127)], ~marks), before[offsets]
+
+
+def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row bounds of the words, given which signs stand in words."""
+    return words.spans(inside.view(np.uint8), offsets, np.array([False, True]))
+
+
+def in_quotation(signs: np.ndarray, inside: np.ndarray, offsets: np.ndarray, starts: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Whether the words numbered `hits` stand between a mark that opens a quotation and one that closes it.
+
+    A mark opens if a word follows but none comes right before; so the inch marks
+    of 5" open nothing. A « also opens before a space.
+    """
+    marks = np.flatnonzero(np.isin(signs, _QUOTES))
+    held = np.concatenate(([False], inside, [False]))
+    first, last = np.isin(marks, offsets), np.isin(marks + 1, offsets)
+    opens = (first | ~held[marks]) & (~last & held[marks + 2] | (signs[marks] == ord("«")))
+    after = np.searchsorted(marks, starts[hits])
+    found = (after > 0) & (after < len(marks))
+    one, two = after[found] - 1, after[found]
+    row = np.searchsorted(offsets, marks, side="right")
+    word = np.searchsorted(starts, marks)
+    found[found] = opens[one] & ~opens[two] & (row[one] == row[two]) & (word[two] - word[one] <= QUOTED_WORDS)
+    return found
 
 
 def own_terms(own: set[str]) -> set[str]:
@@ -72,26 +110,29 @@ def term_table(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> li
     for term in sorted(telling, key=lambda term: (-telling[term], term)):
         if not any(term.startswith(other) or other.startswith(term) for other in chosen):
             chosen.append(term)
-        elif term.endswith(END) and len(term.removesuffix(END).encode()) >= FUZZY_BYTES:
+        elif term.endswith(END) and len(term.removesuffix(END)) >= FUZZY_LETTERS:
             covered.append(term)
-    return chosen[:MOST_TERMS] + covered[:MOST_TERMS]
+    return chosen + covered
 
 
 def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The trie of terms within one edit as (next state by state and letter class, class of a byte, match at a word's end).
+    """The trie of terms within one edit as (next state by state and letter class, class of a sign, match at a word's end).
 
     A match is 1 for a term itself and 2 for one edit. Beginnings match exactly.
+    Signs beyond the table of classes have the class of its last entry. A place in
+    the trie is a node with its edits so far: 0, 1, or minus the letter that
+    must follow to end a swap.
     """
     trie: list[dict[int, int]] = [{}]
     whole, begins, depth = set(), set(), {0: 0}
     for term in terms:
         node = 0
-        for byte in term.removesuffix(END).encode():
-            if byte not in trie[node]:
+        for letter in map(ord, term.removesuffix(END)):
+            if letter not in trie[node]:
                 trie.append({})
-                trie[node][byte] = len(trie) - 1
+                trie[node][letter] = len(trie) - 1
                 depth[len(trie) - 1] = depth[node] + 1
-            node = trie[node][byte]
+            node = trie[node][letter]
         (whole if term.endswith(END) else begins).add(node)
     reach = [set() for _ in trie]  # lengths of whole words below a node
     for node in whole:
@@ -99,19 +140,23 @@ def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for node in reversed(range(len(trie))):
         for child in trie[node].values():
             reach[node] |= reach[child]
-    fuzzy = [any(length >= FUZZY_BYTES for length in lengths) for lengths in reach]
-    letters = sorted({byte for node in trie for byte in node})
-    kind = np.zeros(256, np.int64)
+    fuzzy = [any(length >= FUZZY_LETTERS for length in lengths) for lengths in reach]
+    letters = sorted({letter for node in trie for letter in node})
+    kind = np.zeros(max(letters, default=0) + 2, np.int64)
     kind[letters] = np.arange(1, len(letters) + 1)
 
     def closed(found: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         skipped = {(child, 1) for node, edits in found if not edits for child in trie[node].values() if fuzzy[child]}
         return frozenset(found | {item for item in skipped if (item[0], 0) not in found})
 
-    def step(state: frozenset[tuple[int, int]], byte: int) -> frozenset[tuple[int, int]] | None:
+    def step(state: frozenset[tuple[int, int]], letter: int) -> frozenset[tuple[int, int]] | None:
         after = set()
         for node, edits in state:
-            child = trie[node].get(byte)
+            if edits < 0:
+                if letter == -edits:
+                    after.add((node, 1))
+                continue
+            child = trie[node].get(letter)
             if child is not None:
                 if child in begins and not edits:
                     return None
@@ -119,6 +164,8 @@ def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if not edits and fuzzy[node]:
                 after.add((node, 1))
                 after |= {(other, 1) for other in trie[node].values() if fuzzy[other]}
+                swapped = ((trie[other].get(letter), first) for first, other in trie[node].items() if first != letter)
+                after |= {(other, -first) for other, first in swapped if other is not None and fuzzy[other]}
         return closed(after)
 
     start = closed({(0, 0)})
@@ -129,8 +176,8 @@ def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             table.append([number[state]] * (len(letters) + 1))
             continue
         row = []
-        for byte in [0, *letters]:
-            after = step(state, byte)
+        for letter in [0, *letters]:
+            after = step(state, letter)
             if after not in number:
                 number[after] = len(states)
                 states.append(after)
@@ -140,19 +187,20 @@ def automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for at, state in enumerate(states):
         if state is None or any(node in whole and not edits for node, edits in state):
             match[at] = 1
-        elif any(node in whole and depth[node] >= FUZZY_BYTES for node, _ in state):
+        elif any(node in whole and depth[node] >= FUZZY_LETTERS and edits == 1 for node, edits in state):
             match[at] = 2
     return np.array(table, np.int32), kind, match
 
 
-def matches(data, starts, ends, machine) -> np.ndarray:
+def matches(signs, starts, ends, machine) -> np.ndarray:
     """The automaton's match for every word: 0, 1 or 2."""
     table, kind, match = machine
+    kinds = kind[np.minimum(signs, len(kind) - 1)]
     state = np.full(len(starts), _START, np.int32)
     live = np.arange(len(starts))
     for step in range(int((ends - starts).max(initial=0))):
         live = live[(starts[live] + step < ends[live])]
-        after = table[state[live], kind[data[starts[live] + step]]]
+        after = table[state[live], kinds[starts[live] + step]]
         state[live] = after
         live = live[after > _HIT]
     return match[state]
@@ -160,15 +208,12 @@ def matches(data, starts, ends, machine) -> np.ndarray:
 
 def features(texts: pa.Array, machine) -> np.ndarray:
     """For each text: abuse, near-spellings, quoted matches, clustered matches and matches by length, on small scales."""
-    data, offsets = words.text_bytes(pc.utf8_lower(texts.fill_null("")))
-    starts, ends, bounds = words.spans(data, offsets)
-    found = matches(data, starts, ends, machine)
+    signs, inside, offsets = lettered(texts)
+    starts, ends, bounds = word_spans(inside, offsets)
+    found = matches(signs, starts, ends, machine)
     hits = np.flatnonzero(found)
     rows = np.searchsorted(bounds, hits, side="right") - 1
-    marks = np.concatenate(([0], np.cumsum(data == 34)))
-    before = marks[starts[hits]] - marks[offsets[rows]]
-    after = marks[offsets[rows + 1]] - marks[ends[hits]]
-    quoted = (before % 2 == 1) & (after > 0)
+    quoted = in_quotation(signs, inside, offsets, starts, hits)
     near = np.zeros(len(hits), bool)
     near[1:] = (np.diff(hits) <= CONTEXT_WORDS) & (rows[1:] == rows[:-1])
     chosen = ((found[hits] == 1) & ~quoted, (found[hits] == 2) & ~quoted, quoted, near)
@@ -222,12 +267,13 @@ def learn(texts: DataFrame) -> tuple[tuple, np.ndarray]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
         for batch in batches:
-            for text, toxic in zip(pc.utf8_lower(batch.column("text").fill_null("")).to_pylist(), batch.column("toxic").to_pylist()):
-                data, offsets = words.text_bytes(pa.array([text]))
-                starts, ends, _ = words.spans(data, offsets)
-                raw = text.encode()
-                own = {raw[start:end].decode() + END for start, end in zip(starts.tolist(), ends.tolist())}
-                counts[toxic > 0].update(own_terms(own))
+            for part in words.slices(batch, "text"):
+                signs, inside, offsets = lettered(part.column("text"))
+                starts, ends, bounds = word_spans(inside, offsets)
+                whole = signs.tobytes().decode("utf-32-le")
+                found = [whole[start:end] + END for start, end in zip(starts.tolist(), ends.tolist())]
+                for row, toxic in enumerate(part.column("toxic").to_pylist()):
+                    counts[toxic > 0].update(own_terms(set(found[bounds[row] : bounds[row + 1]])))
         terms = list(counts[0].keys() | counts[1].keys())
         columns = [pa.array(terms, pa.string()), *[pa.array([part[term] for term in terms], pa.int64()) for part in (counts[1], counts[0])]]
         yield pa.RecordBatch.from_arrays(columns, ["term", "toxic", "clean"])

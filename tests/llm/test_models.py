@@ -1,23 +1,57 @@
 """Held-out accuracy of the learned scores, on invented texts."""
 
+import random
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from curdflow.llm import fluency as model
-from curdflow.llm import words
 from curdflow.llm.fluency import fluency, without_poor_text
-from curdflow.llm.toxicity import automaton, labelled_texts, learn, matches, own_terms, term_table, toxicity
+from curdflow.llm.toxicity import automaton, features, labelled_texts, learn, lettered, matches, own_terms, term_table, toxicity, word_spans
 from plain import documents, keyed, prose
 
 
+def matched(spelled, machine):
+    signs, inside, offsets = lettered(pa.array([" ".join(spelled)]))
+    starts, ends, _ = word_spans(inside, offsets)
+    return matches(signs, starts, ends, machine).tolist()
+
+
+def edits(one, two):
+    """Letters added, left out, replaced or swapped with their neighbour between two words."""
+    table = {(i, j): i + j for i in range(len(one) + 1) for j in range(len(two) + 1) if not i * j}
+    for i in range(1, len(one) + 1):
+        for j in range(1, len(two) + 1):
+            table[i, j] = min(table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + (one[i - 1] != two[j - 1]))
+            if i > 1 and j > 1 and one[i - 2 : i] == two[j - 2 : j][::-1]:
+                table[i, j] = min(table[i, j], table[i - 2, j - 2] + 1)
+    return table[len(one), len(two)]
+
+
+def test_automaton_equals_edit_distance():
+    draw = random.Random(2)
+    drawn = lambda least, most: "".join(draw.choices("abcé", k=draw.randrange(least, most)))
+    for _ in range(20):
+        terms = sorted({drawn(3, 8) for _ in range(6)})
+        spelled = [drawn(2, 9) for _ in range(400)]
+        expected = [1 if word in terms else 2 if any(len(term) >= 5 and edits(word, term) == 1 for term in terms) else 0 for word in spelled]
+        assert matched(spelled, automaton([term + "$" for term in terms])) == expected
+
+
+def test_quotations_are_told_from_abuse():
+    # Made up for the test: "gruzzle" stands for abuse.
+    quoted = ['He said "you gruzzle" again', "so “gruzzle”, he said", "il dit « gruzzle » ici", "er rief „gruzzle“.", "»Gruzzle« rief er", 'a "gruzzle"']
+    abuse = ['a 5" pipe. You gruzzle. He has a 6" pipe', 'gruzzle "quoted" gruzzle', 'open " gruzzle', 'a "b" gruzzle "c"', "gruzzle", 'an "', 'gruzzle" b']
+    rows = features(pa.array(quoted + abuse), automaton(["gruzzle$"]))
+    assert (rows[:, 3] > 0).tolist() == [True] * len(quoted) + [False] * len(abuse)
+    assert (rows[:, 0] > 0).tolist() == [False] * len(quoted) + [text != 'an "' for text in abuse]
+
+
 def test_automaton_accepts_one_edit():
     machine = automaton(["rotten$", "fool", "oaf$"])
-    spelled = {"rotten": 1, "roten": 2, "rottten": 2, "ratten": 2, "ottn": 0, "fool": 1, "foolish": 1, "foul": 0, "oaf": 1, "oaff": 0, "rottenness": 0}
-    data, offsets = words.text_bytes(pa.array([" ".join(spelled)]))
-    starts, ends, _ = words.spans(data, offsets)
-    assert matches(data, starts, ends, machine).tolist() == list(spelled.values())
+    spelled = {"rotten": 1, "roten": 2, "rottten": 2, "ratten": 2, "ottn": 0, "fool": 1, "foolish": 1, "foul": 0, "oaf": 1, "oaff": 0, "rottenness": 0, "rottne": 2, "röttén": 0, "rottén": 2}
+    assert matched(spelled, machine) == list(spelled.values())
 
 
 def test_inflected_and_long_words_match_with_one_edit():
@@ -26,9 +60,7 @@ def test_inflected_and_long_words_match_with_one_edit():
     counts = Counter(term for word in toxic for term in own_terms({word + "$"}))
     machine = automaton(term_table({term: (count, 0) for term, count in counts.items()}, len(toxic), 900))
     spelled = {"gruzzle": 1, "gruzzlement": 1, "gr1zzle": 2, "gruzle": 2, "blorfenwhistlers": 1, "bl0rfenwhistlers": 2, "puzzle": 0}
-    data, offsets = words.text_bytes(pa.array([" ".join(spelled)]))
-    starts, ends, _ = words.spans(data, offsets)
-    assert matches(data, starts, ends, machine).tolist() == list(spelled.values())
+    assert matched(spelled, machine) == list(spelled.values())
 
 
 def test_labelled_texts_with_a_common_phrase_all_count(spark):
