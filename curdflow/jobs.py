@@ -266,9 +266,11 @@ def land_daily_batch(spark: SparkSession, tables_dir: str, ds=RUN_DATE, root: st
         rows = t.day(name, ds).select(*columns(LANDED[name]))
         if rows.limit(1).count():
             batch[name] = rows
+    root = root or new_work_dir(spark, "landing")
     if not batch:
+        csv_files.note_tables_without_rows(spark, root, ds, list(TABLE_ORDER))
         return literal_rows(spark, [], TABLE_COUNTS)
-    return generate.land_batch(batch, root or new_work_dir(spark, "landing"), ds)
+    return generate.land_batch(batch, root, ds)
 
 
 def csv_scan(spark: SparkSession, tables_dir: str, ds=None, table: str = "sales") -> DataFrame:
@@ -514,11 +516,11 @@ def emptied_days(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame
     return M.emptied_days(target, source)
 
 
-def merge_into_partitioned(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
+def merge_into_partitioned(spark: SparkSession, tables_dir: str, ds=RUN_DATE, target: str | None = None) -> DataFrame:
     """Upsert a day into the stored day-partitioned table; rewrite only affected days."""
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "merge")
-    table = _stored(spark, t, work)
+    table = _stored(spark, t, work, target)
     table.merge(E.merge_source(*_day_inputs(t, ds), ds), f"{work}/scratch")
     return table.read()
 
@@ -581,7 +583,7 @@ def stage_landed_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> Dat
     return literal_rows(spark, rows, LOAD_REPORT)
 
 
-def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame:
+def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE, target: str | None = None) -> DataFrame:
     """Land a day's tables as CSV files, stage them from the files, merge the day.
 
     The whole daily chain on real files: land, stage with validation,
@@ -591,16 +593,18 @@ def daily_run_from_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> D
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "daily-files")
     land_daily_batch(spark, tables_dir, ds, root=f"{work}/landing").collect()
-    table = _stored(spark, t, work)
+    table = _stored(spark, t, work, target)
     staging = StagingArea(spark, f"{work}/staging", f"{work}/staging-scratch")
     return daily.daily_run(table, staging, None, ds, f"{work}/scratch", landing_root=f"{work}/landing")
 
 
-def backfill_days(spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 1), to_day=dt.date(2024, 2, 29)) -> DataFrame:
+def backfill_days(
+    spark: SparkSession, tables_dir: str, from_day=dt.date(2024, 1, 1), to_day=dt.date(2024, 2, 29), target: str | None = None
+) -> DataFrame:
     """Merge every landed day in the range, ascending, skipping days that cannot merge."""
     t = _tables(spark, tables_dir)
     work = new_work_dir(spark, "backfill")
-    table = _stored(spark, t, work)
+    table = _stored(spark, t, work, target)
     sales = t.landed("sales").where(F.col("ds").between(D.as_date(from_day), D.as_date(to_day)))
     daily.catch_up(table, sales, t.landed("users"), t.landed("cheeses"), t.landed("utms"), f"{work}/scratch")
     return table.read()
@@ -643,7 +647,8 @@ def recover_late_sales(spark: SparkSession, tables_dir: str, target: str | None
     table = _stored(spark, t, work, target)
     sales = t.landed("sales").where(D.utc_day(F.col("sale_date")) != F.col("ds"))
     rows = E.star_join(sales, t.landed("users"), t.landed("cheeses"), t.landed("utms"))
-    table.merge(R.newest(R.absent(rows, table.read())), f"{work}/scratch")
+    absent = stable(R.absent(rows, table.read()), f"{work}/absent")
+    table.merge(R.newest(absent), f"{work}/scratch")
     return table.read()
 
 

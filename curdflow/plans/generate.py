@@ -195,7 +195,7 @@ def land_batch(batch: dict[str, DataFrame], root: str, ds: dt.date | str) -> Dat
 
     Each table replaces its own folder, so a rerun replaces that day only and
     leaves other days' folders alone.  Tables absent from ``batch`` get no
-    file.
+    file; a file that an earlier landing left of them no longer counts.
     """
     schemas = {"users": USERS, "cheeses": CHEESES, "utms": UTMS, "sales": SALES}
     spark = next(iter(batch.values())).sparkSession
@@ -203,4 +203,5 @@ def land_batch(batch: dict[str, DataFrame], root: str, ds: dt.date | str) -> Dat
     for name, df in batch.items():
         csv_files.write_csv(df.select(*columns(schemas[name])), csv_files.table_path(root, ds, name))
         landed[name] = schemas[name]
+    csv_files.note_tables_without_rows(spark, root, ds, [name for name in schemas if name not in batch])
     return csv_files.landed_table_counts(spark, root, ds, landed)

@@ -12,11 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curdflow.functions.dates import as_date
+from curdflow.session import literal_rows
+
+#: Beside a day's files: the tables that its latest landing had no rows for.
+WITHOUT_ROWS = "tables-without-rows"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -60,6 +65,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, failfast: boo
     return reader.csv(path)
 
 
+def note_tables_without_rows(spark: SparkSession, root: str, ds: dt.date | str, names: list[str]) -> None:
+    """Store which tables have no rows in the latest landing of a day.
+
+    Landing deletes nothing, so such a table may still have the file of an
+    earlier landing; readers pass over it.
+    """
+    rows = literal_rows(spark, [(name,) for name in names], T.StructType([T.StructField("value", T.StringType())]))
+    rows.coalesce(1).write.mode("overwrite").text(f"{day_folder(root, ds)}/{WITHOUT_ROWS}")
+
+
+def tables_without_rows(spark: SparkSession, root: str, day: str = "data-*") -> DataFrame:
+    """The notes under ``root``: ds, table_name; none where nothing was noted."""
+    try:
+        notes = spark.read.text(f"{root.rstrip('/')}/{day}/{WITHOUT_ROWS}")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return literal_rows(spark, [], T.StructType([T.StructField("ds", T.DateType()), T.StructField("table_name", T.StringType())]))
+    ds = F.regexp_extract(F.col("_metadata.file_path"), r"data-(\d{4}-\d{2}-\d{2})/", 1)
+    return notes.select(F.try_to_date(ds, "yyyy-MM-dd").alias("ds"), F.col("value").alias("table_name"))
+
+
 def landed_table_counts(spark: SparkSession, root: str, ds: dt.date | str, schemas: dict[str, T.StructType]) -> DataFrame:
     """One row per landed table of a day: ``table_name`` and ``rows`` read back."""
     parts = [
@@ -96,5 +123,6 @@ def complete_days(spark: SparkSession, root: str, tables: tuple[str, ...] = ("us
         & (F.trim("line") != "")
         & (F.col("line") != F.coalesce(headers[F.col("table_name")], F.lit("")))
     )
-    per_day = data.select("ds", "table_name").distinct().groupBy("ds").agg(F.count(F.lit(1)).alias("_tables"))
+    landed = data.select("ds", "table_name").distinct().join(tables_without_rows(spark, root), ["ds", "table_name"], "left_anti")
+    per_day = landed.groupBy("ds").agg(F.count(F.lit(1)).alias("_tables"))
     return per_day.where((F.col("_tables") == len(tables)) & F.col("ds").isNotNull()).select("ds")

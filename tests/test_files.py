@@ -5,8 +5,9 @@ import datetime as dt
 from conftest import data_dir
 from compare import rows_of_spark
 from curdflow import jobs
+from curdflow.plans.generate import land_batch
 from curdflow.plans.staging import StagingArea
-from curdflow.schemas import SALES
+from curdflow.schemas import LANDED, SALES, columns
 from curdflow.session import new_work_dir
 from curdflow.sources import csv_files
 
@@ -51,6 +52,29 @@ def test_landing_rerun_replaces_only_that_day(spark):
     assert kept == first["sales"]
 
 
+def test_rerun_without_rows_hides_the_earlier_file(spark):
+    folder, day = data_dir("sf0.001"), "2024-01-15"
+    root = f"{new_work_dir(spark, 'test-land-less')}/landing"
+    tables = jobs._tables(spark, folder)
+    batch = {name: tables.day(name, day).select(*columns(LANDED[name])) for name in LANDED}
+    staging = StagingArea(spark, f"{root}-staging", f"{root}-scratch")
+    statuses = []
+    for without in ((), ("utms",), ()):
+        land_batch({name: rows for name, rows in batch.items() if name not in without}, root, day).collect()
+        statuses.append({name for name, status, _, _ in staging.stage_day(None, day, root) if status == "rejected"})
+        assert csv_files.complete_days(spark, root).count() == (not without)
+    assert statuses == [set(), {"utms"}, set()]
+
+
+def test_jobs_share_a_lasting_target(spark):
+    folder = data_dir("sf0.001")
+    target = f"{new_work_dir(spark, 'test-target')}/table"
+    one = jobs.merge_into_partitioned(spark, folder, "2024-01-14", target=target).count()
+    both = rows_of_spark(jobs.daily_run_from_files(spark, folder, "2024-01-15", target=target))
+    again = jobs.backfill_days(spark, folder, "2024-01-14", "2024-01-15", target=target)
+    assert 0 < one < len(both) and rows_of_spark(again) == both
+
+
 def test_generated_day_lands_and_stages_from_files(spark):
     root = f"{new_work_dir(spark, 'test-gen')}/landing"
     landed = {r.table_name: r.rows for r in jobs.generate_and_land_day(spark, data_dir("sf0.001"), root=root).collect()}
