@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curdflow.llm.exact_copies import build_index, find_copies, sha256, split_directory
+from curdflow.llm.exact_copies import build_index, find_copies, grown_directory, leaf, sha256
 from curdflow.llm.near_copies import components, linked, near_groups, without_near_copies
 from curdflow.session import new_work_dir
 from plain import documents, keyed, prose, rows, words
@@ -31,9 +31,16 @@ def test_exact_groups_of_no_rows(spark):
     assert find_copies(docs, build_index(docs, new_work_dir(spark, "test-index"))).count() == 0
 
 
-def test_directory_halves_full_buckets():
-    buckets = split_directory({0: 5, 1: 5, 4000: 1}, 6)
-    assert buckets[0] != buckets[1] and buckets[4000] == buckets[4095]
+def test_directory_doubles_until_buckets_fit(spark):
+    keys = spark.range(1000).select(F.col("id").cast("string").alias("key"))
+    for capacity in (1000, 300, 7):
+        directory, bits = grown_directory(keys, new_work_dir(spark, "test-slots"), capacity)
+        placed = keys.select(leaf(F.col("key"), bits).alias("leaf")).join(directory, "leaf")
+        sizes = {row["bucket"]: row["count"] for row in placed.groupBy("bucket").count().collect()}
+        assert sum(sizes.values()) == 1000 and max(sizes.values()) <= capacity
+        # A bucket was split only because it was full: it and its other half do not fit together.
+        below = {b: sum(n for other, n in sizes.items() if bin(other).startswith(bin(b >> 1))) for b in sizes if b > 1}
+        assert all(n > capacity for n in below.values())
 
 
 def near_copies(texts):
