@@ -1,10 +1,12 @@
 """Licence phrases in whole texts, found through a positional index of rare licence words.
 
-Every template is a list of (offset, word) pairs. A first pass over the texts
-keeps the positions of template words only. Their inverse document frequencies
-over the whole corpus then choose each template's rarest word; where that word
-occurs, the template's other words are looked up at their relative positions,
-and a place counts when all of them, the mandatory phrase, are there.
+Every phrase is a list of (offset, word) pairs. A first pass over the texts
+keeps the positions of licence words only. Their inverse document frequencies
+over the whole corpus then choose each phrase's rarest word; where that word
+occurs, the phrase's other words are looked up at their relative positions,
+and a place counts when all of them are there. A licence is found where all its
+mandatory phrases are, so that families and versions with common wordings stay
+apart.
 
 Documents that share an id count as one document, null included: their places
 are united. A null or empty text has no words.
@@ -12,7 +14,7 @@ are united. A null or empty text has no words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +28,54 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Further templates; a "*" stands for any one word.
-TEMPLATES = {
-    "apache license version 2 0": "apache-2.0",
-    "permission * hereby granted free * charge": "mit",
-    "released under * mit license": "mit",
-    "redistribution * use * source * binary forms": "bsd",
-    "mozilla public license": "mpl",
-    "spdx license identifier": "spdx",
-}
+#: Licences and wordings that tell them apart: a licence is there if all phrases of one of its rows are.
+LICENCES = [
+    ("agpl", "affero general public license"),
+    ("agpl-3.0", "affero general public license version 3"),
+    ("agpl-3.0", "affero general public license as published by the free software foundation either version 3 of the license"),
+    ("apache-2.0", "apache license version 2 0"),
+    ("boost-1.0", "boost software license version 1 0"),
+    ("boost-1.0", "free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution and use in source and binary forms"),
+    (
+        "bsd-3-clause",
+        "redistribution and use in source and binary forms",
+        "used to endorse or promote products derived from this software",
+    ),
+    ("cc-by-4.0", "cc by 4 0"),
+    ("cc-by-4.0", "creative commons attribution 4 0 international"),
+    ("cc-by-nc", "cc by nc"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-sa", "cc by sa"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc0", "cc0 1 0 universal"),
+    ("epl-2.0", "eclipse public license v 2 0"),
+    ("epl-2.0", "eclipse public license version 2 0"),
+    ("gpl-2.0", "gnu general public license version 2"),
+    ("gpl-2.0", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3.0", "gnu general public license version 3"),
+    ("gpl-3.0", "gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("isc", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "lesser general public license"),
+    ("lgpl-2.1", "lesser general public license version 2 1"),
+    ("lgpl-2.1", "lesser general public license as published by the free software foundation either version 2 1 of the license"),
+    ("lgpl-3.0", "lesser general public license version 3"),
+    ("lgpl-3.0", "lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("mit", "mit license"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "the above copyright notice and this permission notice shall be included in all copies",
+    ),
+    ("mpl", "mozilla public license"),
+    ("mpl-2.0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license version 2 0"),
+    ("spdx", "spdx license identifier"),
+    ("unlicense", "free and unencumbered software released into the public domain"),
+]
+
+#: Words too common to look up; in the wordings of LICENCES any word may stand in their places.
+COMMON = frozenset("a all and any as by either for in into is of or the this to used with without".split())
 
 WORD_ROW = (
     T.StructType().add("phrase", "string").add("label", "string").add("at", "integer").add("word", "string").add("fixed", "integer")
@@ -42,7 +83,7 @@ WORD_ROW = (
 
 
 def template_words(phrases: dict[str, str]) -> list[tuple[str, str, int, str, int]]:
-    """(phrase, label, offset, word, number of words) of every fixed word of the phrases."""
+    """(phrase, label, offset, word, number of fixed words) of every fixed word of the phrases; "*" is any word."""
     rows = []
     for phrase, label in phrases.items():
         fixed = [(at, word) for at, word in enumerate(phrase.split()) if word != "*"]
@@ -50,6 +91,11 @@ def template_words(phrases: dict[str, str]) -> list[tuple[str, str, int, str, in
     return rows
 
 
+def telling_words(phrase: str) -> str:
+    """The phrase with "*", which stands for any one word, in place of common words, unless it is an exact phrase."""
+    return phrase if phrase in PHRASES else " ".join("*" if word in COMMON else word for word in phrase.split())
+
+
 def licence_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     """Places where the phrases stand in (id, text): id, phrase, label, start (words from 0), rarity.
 
@@ -72,8 +118,9 @@ def licence_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     rarity = F.broadcast(rarity.select("word", (1 - F.log1p("count") / (total + 1e-9)).alias("rarity")))
     anchors = (
         templates.join(rarity, "word")
-        .groupBy("phrase")
-        .agg(F.max(F.struct("rarity", "at", "word")).alias("rarest"))
+        .groupBy("phrase", "fixed")
+        .agg(F.max(F.struct("rarity", "at", "word")).alias("rarest"), F.count(F.lit(1)).alias("known"))
+        .where("known = fixed")
         .select("phrase", F.col("rarest.rarity").alias("rarity"), F.col("rarest.at").alias("anchor_at"), F.col("rarest.word").alias("word"))
     )
     starts = postings.join(F.broadcast(anchors), "word").select(
@@ -97,6 +144,16 @@ def licence_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
+def found_licences(phrases: Column) -> Column:
+    """The labels, repeats included, of the licences whose mandatory phrases are all in an array of phrases."""
+    rows = [
+        F.when(F.size(F.array_intersect(phrases, F.array(*map(F.lit, wanted)))) == len(wanted), F.lit(label))
+        for label, *wordings in LICENCES
+        for wanted in [{telling_words(wording) for wording in wordings}]
+    ]
+    return F.array_compact(F.array(*rows))
+
+
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licence phrases: how many, where, their labels and a score.
 
@@ -104,16 +161,21 @@ def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     with a probability of its phrase's rarity.
     """
     docs = documents(spark, tables_dir).select(F.col("doc_id").alias("id"), "text")
-    places = licence_places(docs, PHRASES | TEMPLATES)
+    wordings = {telling_words(wording): label for label, *wordings in LICENCES for wording in wordings}
+    places = licence_places(docs, wordings | PHRASES)
     base = F.col("phrase").isin(list(PHRASES))
     found = places.groupBy(F.col("id").alias("own_id")).agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-        F.array_join(F.array_sort(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+        F.collect_set(F.when(base, F.col("label"))).alias("base_labels"),
+        F.collect_set("phrase").alias("phrases"),
         (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("rarity"), F.lit(1e-6)))))).alias("score"),
     )
+
+    def labels(names: Column) -> Column:
+        return F.coalesce(F.array_join(F.array_sort(names), ","), F.lit(""))
+
     sizes = docs.select("id", F.size(raw_words(F.col("text"))).cast("long").alias("n_words"))
     return sizes.join(found, F.col("id").eqNullSafe(F.col("own_id")), "left").select(
         F.col("id").alias("doc_id"),
@@ -121,7 +183,7 @@ def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
         "first_word",
         "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"),
-        F.coalesce("labels", F.lit("")).alias("labels"),
+        labels(F.col("base_labels")).alias("base_labels"),
+        labels(F.array_union("base_labels", found_licences(F.col("phrases")))).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
