@@ -34,6 +34,8 @@ END_ID = 1
 SHARD_TOKENS = 2_000_000
 #: About how many sampled documents the corpus is arranged around, and how many others each stands for at least.
 LANDMARKS, LANDMARK_DOCUMENTS = 1024, 8
+#: Of a sampled document's whole text, how many of its most telling tokens stand for it.
+LANDMARK_TOKENS = 512
 QUERY_TOKENS = 24
 K1, B = 1.2, 0.75
 
@@ -89,12 +91,12 @@ class Shard:
         self.lists = np.searchsorted(self.tokens[order], np.arange((1 << 16) + 1))
         self.listed, self.listed_weights = self.documents[order], self.weights[order]
 
-    def telling(self, document: int) -> np.ndarray:
-        """The document's tokens of the highest weights."""
+    def telling(self, document: int, most: int = QUERY_TOKENS) -> np.ndarray:
+        """The document's tokens of the highest weights, `most` at most."""
         own = slice(self.rows[document], self.rows[document + 1])
         found = self.tokens[own]
-        if len(found) > QUERY_TOKENS:
-            found = found[np.argpartition(self.weights[own], -QUERY_TOKENS)[-QUERY_TOKENS:]]
+        if len(found) > most:
+            found = found[np.argpartition(self.weights[own], -most)[-most:]]
         return found
 
     def scores(self, telling: np.ndarray) -> np.ndarray:
@@ -179,11 +181,17 @@ def arranged(encoded: DataFrame, rarity: np.ndarray, count: int, partitions: int
                 target = np.searchsorted(bounds, place, side="right").astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(place), pa.array(target)], [*part.schema.names, "place", "target"])
 
+    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids in batch.column("ids"):
+                own = Shard([np.frombuffer(ids.as_buffer(), np.uint16)], rarity)
+                yield pa.RecordBatch.from_arrays([pa.array([np.sort(own.telling(0, LANDMARK_TOKENS)).astype(np.uint16).tobytes()])], ["ids"])
+
     numbered = encoded.withColumn("row", F.monotonically_increasing_id())
     schema = f"id {dict(encoded.dtypes)['id']}, ids binary, row long, place long, target int"
-    heads = sampled("ids", min(LANDMARKS, count // LANDMARK_DOCUMENTS)).select(F.substring("ids", 1, 2 * WINDOW).alias("ids")).distinct()
-    heads = [np.uint16(END_ID).tobytes(), *sorted(heads.toArrow().column("ids").to_pylist())]
-    landmarks = Shard([np.frombuffer(ids, np.uint16) for ids in heads], rarity)
+    chosen = sampled("ids", min(LANDMARKS, count // LANDMARK_DOCUMENTS)).select("ids").mapInArrow(summed_up, "ids binary").distinct()
+    chosen = [np.uint16(END_ID).tobytes(), *sorted(chosen.toArrow().column("ids").to_pylist())]
+    landmarks = Shard([np.frombuffer(ids, np.uint16) for ids in chosen], rarity)
     bounds = np.zeros(0, np.int64)
     if partitions > 1:
         sample = sampled("row", 100 * partitions).mapInArrow(placed, schema).select("place", F.octet_length("ids").alias("size")).toArrow().sort_by("place")
