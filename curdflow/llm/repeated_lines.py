@@ -95,7 +95,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = docs.select("id", "text").mapInArrow(runs, f"id {kind}, first long, last long, name long, check long")
     found = cut(found)
     place = F.struct("id", "first")
-    intervals = found.groupBy("name", "check").agg(F.min(place).alias("home"), F.max(place).alias("end")).where("home < end")
+    intervals = found.groupBy("name", "check").agg(F.min(place).alias("home"), F.max(place).alias("end"))
+    # Computed first, so that the join reads plain shuffles and Spark can split a line that stands everywhere.
+    intervals = cut(intervals.where("home < end"))
     later = found.join(intervals, ["name", "check"]).where(place > F.col("home"))
     lines = later.select("id", F.explode(F.sequence("first", "last")).alias("line")).distinct()
     return lines.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("lines"))
