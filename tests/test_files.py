@@ -2,14 +2,17 @@
 
 import datetime as dt
 
+import pytest
+
 from conftest import data_dir
 from compare import rows_of_spark
 from curdflow import jobs
 from curdflow.plans.generate import land_batch
-from curdflow.plans.staging import StagingArea
+from curdflow.plans.staging import LoadRejected, StagingArea
 from curdflow.schemas import LANDED, SALES, columns
 from curdflow.session import new_work_dir
 from curdflow.sources import csv_files
+from curdflow.sources.landing import header_line
 
 
 def test_csv_round_trip_keeps_odd_values(spark):
@@ -106,3 +109,21 @@ def test_complete_days_in_a_landing_folder(spark):
         if all(typed.day(name, d).count() > 0 for name in ("users", "cheeses", "utms", "sales"))
     ]
     assert got == expected
+
+
+@pytest.mark.parametrize("load, name", [(jobs.load_users, "users"), (jobs.load_utms, "utms"), (jobs.load_sales, "sales")])
+def test_a_load_without_a_day_takes_the_first_that_is_accepted(spark, load, name):
+    values = {"string": "x", "date": "2024-05-02", "bigint": "1", "timestamp": "2024-05-02 00:00:00"}
+    record = ",".join(values[field.dataType.simpleString()] for field in LANDED[name].fields)
+    # Made-up files: the first day's header is wrong.
+    files = {"2024-05-01": "wrong", "2024-05-02": header_line(name)}
+    lines = [(f"data-{day}/{name}.csv/a.csv", no, line) for day, header in files.items() for no, line in ((1, header), (2, record))]
+    folder = new_work_dir(spark, "test-first-accepted")
+    landed = spark.createDataFrame(lines, "file_path string, line_no long, line string")
+    landed.write.parquet(f"{folder}/landing_lines.parquet")
+    assert load(spark, folder).count() == 1
+    with pytest.raises(LoadRejected, match="2024-05-01"):
+        load(spark, folder, "2024-05-01")
+    landed.where("file_path like '%05-01%'").write.mode("overwrite").parquet(f"{folder}/landing_lines.parquet")
+    with pytest.raises(LoadRejected, match="2024-05-01"):
+        load(spark, folder)
