@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import struct
 import uuid
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,10 @@ def record(page_id, url: str | None, html: str | None, digest: str, refers_to, d
 
 
 class Archive:
-    """Writes records to one seekable file."""
+    """Writes records to one seekable file; file names sort by task and, within it, by number."""
 
-    def __init__(self, folder: str):
-        self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
+    def __init__(self, folder: str, number: int):
+        self.path = f"{folder}/{TaskContext.get().partitionId():06}-{number:06}-{uuid.uuid4().hex}.warc.zst"
         store, path = opened(self.path)
         store.create_dir(path.rpartition("/")[0], recursive=True)
         self.file, self.packer = store.open_output_stream(path, compression=None), zstandard.ZstdCompressor()
@@ -115,11 +117,11 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive = None
+        archive, numbers = None, itertools.count()
         for batch in batches:
             places = []
             for page_id, url, html, digest, refers_to in zip(*[column.to_pylist() for column in batch.columns]):
-                archive = archive or Archive(folder)
+                archive = archive or Archive(folder, next(numbers))
                 name = base64.b32encode(bytes.fromhex(digest)).decode()
                 places.append(archive.add(record(page_id, url, html, name, refers_to, date)))
                 if archive.written >= ARCHIVE_BYTES:
