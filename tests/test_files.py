@@ -127,3 +127,19 @@ def test_a_load_without_a_day_takes_the_first_that_is_accepted(spark, load, name
     landed.where("file_path like '%05-01%'").write.mode("overwrite").parquet(f"{folder}/landing_lines.parquet")
     with pytest.raises(LoadRejected, match="2024-05-01"):
         load(spark, folder)
+
+
+def test_users_of_faulty_days_are_passed_over(spark):
+    # Made-up files: a birth date in another format, a missing sign-up date, then two good days.
+    records = {
+        "2024-05-01": ["u1,Ann,1980-12-31,2023-01-01,2024-05-01", "u2,Ben,31/12/1980,2023-01-01,2024-05-01"],
+        "2024-05-02": ["u3,Cem,1980-12-31,,2024-05-02"],
+        "2024-05-03": ["u4,Dea,,2023-01-01,2024-05-03", "u4,Dea,,2023-01-01,2024-05-03"],
+        "2024-05-04": ["u5,Eli,1980-12-31,2023-01-01,2024-05-04"],
+    }
+    files = {f"data-{day}/users.csv/a.csv": [header_line("users"), *lines] for day, lines in records.items()}
+    lines = [(path, no, line) for path, texts in files.items() for no, line in enumerate(texts, 1)]
+    folder = new_work_dir(spark, "test-faulty-days")
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{folder}/landing_lines.parquet")
+    dea = ("u4", "Dea", None, dt.date(2023, 1, 1), dt.date(2024, 5, 3))
+    assert [tuple(row) for row in jobs.load_users(spark, folder).collect()] == [dea, dea]
