@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curdflow.functions import dates as D
-from curdflow.functions.columns import category_label, total_revenue
+from curdflow.functions.columns import category_label, long_id, short_id, total_revenue
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kolkata"])
@@ -59,3 +59,13 @@ def test_category_label_exact_names(spark):
     df = spark.createDataFrame([("Gruyère",), ("gruyère",), (" Gruyère",), ("L'Etivaz",), (None,)], "n string")
     got = [r[0] for r in df.select(category_label(F.col("n"), ["Gruyère", "L'Etivaz"])).collect()]
     assert got == ["Swiss", "Other", "Other", "Swiss", "Other"]
+
+
+def test_short_ids_differ_and_give_the_text_back(spark):
+    uuid = "0bdbacfa-a632-405f-875e-757deb56525d"
+    odd = ["00000000-0000-0000-0000-000000000000", "", "\0", "\0" * 16, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "sixteen letters.", "Žofie", None]
+    rows = spark.createDataFrame([(text,) for text in [uuid, *odd]], "id string").withColumn("short", short_id(F.col("id")))
+    found = rows.select("id", "short", long_id(F.col("short")).alias("back")).collect()
+    assert [row.back for row in found] == [uuid, *odd]
+    assert len({row.short and bytes(row.short) for row in found}) == len(found)
+    assert len(found[0].short) == 16

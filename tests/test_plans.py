@@ -1,12 +1,14 @@
 """Plan shapes: pushed filters, pruned columns and partitions, no Python or cartesian steps."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
 from conftest import data_dir
 from curdflow import jobs
+from curdflow.operators.enrich import star_join
 from curdflow.sources.tables import LandedTables
 from curdflow.session import new_work_dir
 from curdflow.plans.target import RevenueTable
@@ -61,3 +63,20 @@ def test_line_parsing_stays_in_generated_code(spark):
     assert "lambdafunction" not in plan
     projects = [line for line in plan.splitlines() if "Project [" in line]
     assert projects and all("*(" in line for line in projects)
+
+
+def test_ids_are_shuffled_in_their_short_form(spark):
+    uuid, day, noon = "0bdbacfa-a632-405f-875e-757deb56525d", dt.date(2024, 1, 15), dt.datetime(2024, 1, 15, 12)
+    keys = [(uuid, uuid), (uuid.upper(), ""), (None, uuid), (uuid, uuid.upper()), ("Žofie", uuid)]
+    sales = spark.createDataFrame(
+        [(day, f"s{i}", user, "c", utm, 2, noon) for i, (user, utm) in enumerate(keys)],
+        "ds date, sale_id string, user_id string, cheese_id string, utm_id string, quantity long, sale_date timestamp",
+    )
+    users = spark.createDataFrame([(day, key, "N") for key in (uuid, uuid.upper(), "Žofie", None)], "ds date, user_id string, user_name string")
+    cheeses = spark.createDataFrame([(day, "c", "X", "Other", 2.5)], "ds date, cheese_id string, cheese_name string, cheese_type string, price double")
+    utms = spark.createDataFrame([(day, key, *"abcde") for key in (uuid, "")], "ds date, utm_id string, utm_source string, utm_medium string, utm_campaign string, utm_term string, utm_content string")
+    joined = star_join(sales, users.hint("merge"), cheeses, utms.hint("merge"))
+    assert {(row.sale_id, row.user_id) for row in joined.collect()} == {("s0", uuid), ("s1", uuid.upper()), ("s4", "Žofie")}
+    # The plan lists its steps from the tables up.
+    plan = plan_of(joined)
+    assert plan.index("unhex(") < plan.index("hashpartitioning(") < plan.index("concat_ws(")
